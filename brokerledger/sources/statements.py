@@ -141,22 +141,30 @@ def rows_as_records(rows: DataFrame) -> DataFrame:
     )
 
 
-def read_statement_files(
-    spark: SparkSession, paths: str | Iterable[str], header: bool = True
-) -> DataFrame:
-    """Read statement CSV files from storage into the record layout.
+def read_statement_texts(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
+    """Read statement CSV files from storage as whole texts.
 
-    Each file is read whole (a multi-line CSV file cannot be split), so many
-    files are read in parallel, one task per file. ``file_id`` is a stable
-    hash of the file path.
+    Returns ``file_id`` (a stable hash of the file path), ``file_name`` (the
+    path), ``modified_at`` (the file's time) and ``content``. Each file is
+    read whole by one task (a multi-line CSV file cannot be split), so many
+    files are read in parallel.
     """
     if isinstance(paths, str):
         paths = [paths]
     raw = spark.read.format("text").option("wholetext", "true").load(list(paths))
-    texts = raw.select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("file_id"), F.col("value").alias("content")
+    return raw.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("value").alias("content"),
     )
-    return parse_records(texts, header=header)
+
+
+def read_statement_files(
+    spark: SparkSession, paths: str | Iterable[str], header: bool = True
+) -> DataFrame:
+    """Read statement CSV files from storage into the record layout."""
+    return parse_records(read_statement_texts(spark, paths), header=header)
 
 
 def ragged_records(records: DataFrame) -> DataFrame:
@@ -175,5 +183,6 @@ __all__ = [
     "unreadable_reason",
     "rows_as_records",
     "read_statement_files",
+    "read_statement_texts",
     "ragged_records",
 ]
