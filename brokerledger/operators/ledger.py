@@ -54,7 +54,8 @@ def first_per_key(typed: DataFrame, order: list[str], keep: list[str]) -> DataFr
     A hash aggregate with map-side partial aggregation, cheaper than a window
     when only the winners are wanted.
     """
-    first = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in keep])).alias("_first")
+    fields = list(dict.fromkeys([*order, *keep]))
+    first = F.min(F.struct(*[F.col(c) for c in fields])).alias("_first")
     return typed.groupBy(*KEY).agg(first).select(*KEY, *[F.col(f"_first.{c}").alias(c) for c in keep])
 
 

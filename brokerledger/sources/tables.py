@@ -70,13 +70,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """One stored table of ``tables_dir`` read as a stream of its files."""
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(table_path(tables_dir, name))
-    )
+def _is_single_file(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isFile()
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 64) -> DataFrame:
+    """One stored table of ``tables_dir`` read as a stream of its files.
+
+    A table stored as a folder of part files streams that folder, at most
+    ``files_per_batch`` files per micro-batch. A table stored as one file
+    streams the tables folder filtered to that file name, since a file
+    stream source watches folders.
+    """
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    if _is_single_file(spark, path):
+        return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(tables_dir.rstrip("/"))
+    return reader.parquet(path)
 
 
 class Tables:
