@@ -31,10 +31,11 @@ UNQUOTED = r'[^,\n"][^,\n]*+'
 RECORD = rf"((?:{QUOTED}|{UNQUOTED})?+(?:,(?:{QUOTED}|{UNQUOTED})?+)*+)(?:\n|\z)"
 # One field followed by its comma (a comma is appended to every record).
 FIELD = rf"((?:{QUOTED}|{UNQUOTED})?+),"
-# Tokens of the strict reading, used to find where a file stops being valid:
-# a quoted field, a quote that opens a field never closed, a separator, or
-# an unquoted field. Every character belongs to exactly one token.
-TOKEN = rf'{QUOTED}|"|,|\n|{UNQUOTED}'
+# Tokens of the strict reading, used to find where a file stops being valid.
+# Every character belongs to exactly one token. Group 1 captures only the
+# problem tokens: a quoted field whose closing quote is not followed by a
+# separator or the end, or a quote that opens a field never closed.
+TOKEN = rf'{QUOTED}(?=[,\n]|\z)|({QUOTED}|")|,|\n|{UNQUOTED}'
 
 STRAY_QUOTE = "stray quote"
 OPEN_QUOTE = "open quote"
@@ -54,18 +55,9 @@ def unreadable_reason(content: Column) -> Column:
     of content is a 'stray quote'; a quoted field still open at the end of
     content is an 'open quote'.
     """
-    tokens = F.regexp_extract_all(content, F.lit(TOKEN), F.lit(0))
-    codes = F.transform(
-        tokens,
-        lambda t, i: F.when(t == '"', F.lit(2))
-        .when(
-            t.startswith('"') & F.get(tokens, i + 1).isNotNull() & ~F.get(tokens, i + 1).isin(",", "\n"),
-            F.lit(1),
-        )
-        .otherwise(F.lit(0)),
-    )
-    first = F.get(F.filter(codes, lambda c: c > 0), 0)
-    return F.when(first == 1, F.lit(STRAY_QUOTE)).when(first == 2, F.lit(OPEN_QUOTE))
+    problems = F.filter(F.regexp_extract_all(content, F.lit(TOKEN), F.lit(1)), lambda t: t != "")
+    first = F.get(problems, 0)
+    return F.when(first == '"', F.lit(OPEN_QUOTE)).when(first.isNotNull(), F.lit(STRAY_QUOTE))
 
 
 def parse_records(texts: DataFrame, header: bool = True, content_col: str = "content") -> DataFrame:
