@@ -17,35 +17,47 @@ SKIPPED = "skipped"
 REJECTED = "rejected"
 
 
-def classify_batch(typed: DataFrame, ledger: DataFrame, order: list[str]) -> DataFrame:
-    """Decide for each valid record of a batch whether it is added or skipped.
+def classify_batch(typed: DataFrame, ledger: DataFrame, order: list[str], valid: str | None = None) -> DataFrame:
+    """Decide for each record of a batch whether it is added, skipped or rejected.
 
     ``typed`` holds typed ledger columns plus the ``order`` columns that give
-    batch order (for statements: received_at, file_id, record_no). A record is
-    added when no stored ledger row and no earlier record holds its key.
-
-    The stored keys and the batch are unioned and partitioned once by the key;
-    stored rows sort first in each key, so one window pass gives every
-    record's status. Returns the batch columns plus ``status`` and
-    ``in_ledger`` (true when a stored row holds the key).
+    batch order (for statements: received_at, file_id, record_no). A valid
+    record is added when no stored ledger row and no earlier valid record
+    holds its key. When ``valid`` names a boolean column, records where it is
+    false are rejected and take no part in the key comparison.
+
+    The stored keys and the batch are unioned and partitioned once by the key
+    (and validity); stored rows sort first in each key, so one window pass
+    gives every record's status and the batch is read once. Returns the batch
+    columns plus ``status`` and ``in_ledger`` (true when a stored row holds
+    the key, NULL for rejected records).
     """
-    batch_cols = typed.columns
+    batch_cols = [c for c in typed.columns if c != valid]
+    is_valid = F.lit(True) if valid is None else F.coalesce(F.col(valid), F.lit(False))
     stored = ledger.select(*KEY).select(
         *KEY,
         F.lit(True).alias("_stored"),
+        F.lit(True).alias("_valid"),
         *[F.lit(None).cast(typed.schema[c].dataType).alias(c) for c in batch_cols if c not in KEY],
     )
-    tagged = typed.select(*KEY, F.lit(False).alias("_stored"), *[c for c in batch_cols if c not in KEY])
+    tagged = typed.select(
+        *KEY, F.lit(False).alias("_stored"), is_valid.alias("_valid"), *[c for c in batch_cols if c not in KEY]
+    )
     both = stored.unionByName(tagged)
-    by_key = Window.partitionBy(*KEY)
+    by_key = Window.partitionBy(*KEY, "_valid")
     ordered = by_key.orderBy(F.col("_stored").desc(), *[F.col(c).asc_nulls_last() for c in order])
     marked = both.select(
         "*",
-        F.max("_stored").over(by_key).alias("in_ledger"),
+        F.max("_stored").over(by_key).alias("_in_ledger"),
         F.row_number().over(ordered).alias("_rank"),
     ).where(~F.col("_stored"))
-    status = F.when(~F.col("in_ledger") & (F.col("_rank") == 1), F.lit(ADDED)).otherwise(F.lit(SKIPPED))
-    return marked.select(*batch_cols, status.alias("status"), "in_ledger")
+    status = (
+        F.when(~F.col("_valid"), F.lit(REJECTED))
+        .when(~F.col("_in_ledger") & (F.col("_rank") == 1), F.lit(ADDED))
+        .otherwise(F.lit(SKIPPED))
+    )
+    in_ledger = F.when(F.col("_valid"), F.col("_in_ledger"))
+    return marked.select(*batch_cols, status.alias("status"), in_ledger.alias("in_ledger"))
 
 
 def first_per_key(typed: DataFrame, order: list[str], keep: list[str]) -> DataFrame:

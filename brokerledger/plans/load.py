@@ -66,13 +66,8 @@ class StatementBatch:
 
 def journal(batch: StatementBatch, ledger: DataFrame) -> DataFrame:
     """Every record of the batch with reject reason, status and ``in_ledger``."""
-    checked = check_records(batch.records(), batch.files)
-    valid = checked.where(F.col("reject_reason").isNull())
-    classified = classify_batch(valid, ledger, BATCH_ORDER)
-    rejected = checked.where(F.col("reject_reason").isNotNull()).select(
-        *checked.columns, F.lit(REJECTED).alias("status"), F.lit(None).cast(T.BooleanType()).alias("in_ledger")
-    )
-    return classified.select(*rejected.columns).unionByName(rejected)
+    checked = check_records(batch.records(), batch.files).withColumn("_valid", F.col("reject_reason").isNull())
+    return classify_batch(checked, ledger, BATCH_ORDER, valid="_valid")
 
 
 def added_rows(journal_df: DataFrame) -> DataFrame:

@@ -72,11 +72,12 @@ def parse_records(texts: DataFrame, header: bool = True, content_col: str = "con
     """
     content = F.col(content_col)
     lines = F.filter(F.regexp_extract_all(content, F.lit(RECORD), F.lit(1)), lambda r: r != "")
-    if header:
-        lines = F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))
-    exploded = texts.where(unreadable_reason(content).isNull()).select(
-        F.col("file_id").cast(T.LongType()).alias("file_id"),
-        F.posexplode(lines).alias("pos", "line"),
+    first = 1 if header else 0
+    exploded = (
+        texts.where(unreadable_reason(content).isNull())
+        .select(F.col("file_id").cast(T.LongType()).alias("file_id"), F.posexplode(lines).alias("pos", "line"))
+        .where(F.col("pos") >= first)
+        .withColumn("pos", F.col("pos") - first)
     )
     fields = F.transform(
         F.regexp_extract_all(F.concat(F.col("line"), F.lit(",")), F.lit(FIELD), F.lit(1)), _unquote
