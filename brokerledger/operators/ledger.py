@@ -17,7 +17,13 @@ SKIPPED = "skipped"
 REJECTED = "rejected"
 
 
-def classify_batch(typed: DataFrame, ledger: DataFrame, order: list[str], valid: str | None = None) -> DataFrame:
+def classify_batch(
+    typed: DataFrame,
+    ledger: DataFrame,
+    order: list[str],
+    valid: str | None = None,
+    prune_on: list[str] | None = None,
+) -> DataFrame:
     """Decide for each record of a batch whether it is added, skipped or rejected.
 
     ``typed`` holds typed ledger columns plus the ``order`` columns that give
@@ -31,10 +37,22 @@ def classify_batch(typed: DataFrame, ledger: DataFrame, order: list[str], valid:
     gives every record's status and the batch is read once. Returns the batch
     columns plus ``status`` and ``in_ledger`` (true when a stored row holds
     the key, NULL for rejected records).
+
+    ``prune_on`` names key columns that are never NULL in valid records
+    (for statements: account_id and activity_date). Stored rows are then
+    first semi-joined to the batch's values of those columns, so a load
+    shuffles only the stored keys it can meet, not the whole ledger; Spark
+    broadcasts the batch's values when their size allows. ``typed`` is read
+    twice in that case, so pass a stored table, not a costly plan.
     """
     batch_cols = [c for c in typed.columns if c != valid]
     is_valid = F.lit(True) if valid is None else F.coalesce(F.col(valid), F.lit(False))
-    stored = ledger.select(*KEY).select(
+    stored = ledger.select(*KEY)
+    if prune_on:
+        # Only stored rows that share these key columns with a record can
+        # match one; the semi-join keeps the shuffle below to those rows.
+        stored = stored.join(typed.select(*prune_on).distinct(), list(prune_on), "left_semi")
+    stored = stored.select(
         *KEY,
         F.lit(True).alias("_stored"),
         F.lit(True).alias("_valid"),
@@ -46,9 +64,11 @@ def classify_batch(typed: DataFrame, ledger: DataFrame, order: list[str], valid:
     both = stored.unionByName(tagged)
     by_key = Window.partitionBy(*KEY, "_valid")
     ordered = by_key.orderBy(F.col("_stored").desc(), *[F.col(c).asc_nulls_last() for c in order])
+    # Stored rows sort first, so the first row of a key tells whether the
+    # ledger holds it; both values come from one sorted window.
     marked = both.select(
         "*",
-        F.max("_stored").over(by_key).alias("_in_ledger"),
+        F.first("_stored").over(ordered).alias("_in_ledger"),
         F.row_number().over(ordered).alias("_rank"),
     ).where(~F.col("_stored"))
     status = (

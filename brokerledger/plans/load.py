@@ -1,7 +1,8 @@
 """Statement loads: validate, type, de-duplicate and append to the ledger.
 
-One load runs in four written steps, each a table in the run's folder:
+One load runs in five written steps, each a table in the run's folder:
 
+0. the *staged* records: the batch parsed, typed and checked once;
 1. the *journal*: every record of the batch with its reject reason or its
    status (added or skipped) and whether a stored row holds its key;
 2. the quarantine of rejected records and the list of skipped duplicates,
@@ -64,10 +65,19 @@ class StatementBatch:
         )
 
 
-def journal(batch: StatementBatch, ledger: DataFrame) -> DataFrame:
-    """Every record of the batch with reject reason, status and ``in_ledger``."""
-    checked = check_records(batch.records(), batch.files).withColumn("_valid", F.col("reject_reason").isNull())
-    return classify_batch(checked, ledger, BATCH_ORDER, valid="_valid")
+def staged_records(batch: StatementBatch) -> DataFrame:
+    """Every record of the batch, typed, with its reject reason and batch order."""
+    return check_records(batch.records(), batch.files)
+
+
+def journal(staged: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Every staged record with reject reason, status and ``in_ledger``.
+
+    Valid records always have account_id and activity_date, so only stored
+    rows of the batch's account and day pairs take part in the comparison.
+    """
+    checked = staged.withColumn("_valid", F.col("reject_reason").isNull())
+    return classify_batch(checked, ledger, BATCH_ORDER, valid="_valid", prune_on=["account_id", "activity_date"])
 
 
 def added_rows(journal_df: DataFrame) -> DataFrame:
@@ -97,7 +107,9 @@ def load_statements(
 ) -> LoadResult:
     """Run one statement load into ``ledger`` and write its reports under ``run_dir``."""
     stored = ledger.read(exclude_load=load_id)
-    j = write_table(journal(batch, stored), f"{run_dir}/journal")
+    # Parse and type the batch once; the journal reads the staged table twice.
+    staged = write_table(staged_records(batch), f"{run_dir}/staged")
+    j = write_table(journal(staged, stored), f"{run_dir}/journal")
     quarantine = write_table(quarantine_rows(j), f"{run_dir}/quarantine")
     skipped = write_table(skipped_rows(j), f"{run_dir}/skipped")
     if batch.texts is not None:
