@@ -8,6 +8,7 @@ lineage of the plan that produced it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,19 @@ from brokerledger.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and written tables."""
+    """The cluster's shared folder for checkpoints and written tables.
+
+    It is read from ``spark.checkpoint.dir``. A session in local mode with no
+    such setting gets a new temporary folder, since its executors share the
+    machine; on a cluster the setting is required.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        path = tempfile.mkdtemp(prefix="brokerledger-")
+        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
