@@ -42,10 +42,15 @@ def statement_fields(ledger: DataFrame) -> DataFrame:
 
 
 def write_statement_files(ledger: DataFrame, path: str, max_records_per_file: int = 100_000) -> None:
-    """Write ledger rows as quoted statement CSV files, one folder per account."""
+    """Write ledger rows as quoted statement CSV files, one folder per account.
+
+    Rows are range-partitioned on (account_id, activity_date): small accounts
+    land whole in one task and so in one file, while an account with a large
+    share of the rows is split by date over several tasks and files, so no
+    task writes a hot account alone.
+    """
     (
-        statement_fields(ledger)
-        .repartition("account_id")
+        statement_fields(ledger.repartitionByRange("account_id", "activity_date"))
         .write.mode("overwrite")
         .partitionBy("account_id")
         .option("header", True)
