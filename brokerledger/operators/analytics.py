@@ -109,6 +109,32 @@ def running_positions(ledger: DataFrame, symbol: str | None = None) -> DataFrame
     return running_from_days(stock_days(ledger))
 
 
+def month_end_positions(ledger: DataFrame) -> DataFrame:
+    """Share position and net stock cash at the end of each month with a stock trade.
+
+    The holdings a monthly statement shows: one row per account, instrument
+    and month (``month_end`` is the month's last day) with a Buy or Sell,
+    carrying the running totals after every trade up to that month's end.
+    Trades collapse to months first, so a window partition holds at most
+    one row per month whatever the trading volume.
+    """
+    months = (
+        ledger.where(F.col("trans_code").isin(*STOCK_CODES))
+        .groupBy(*HOLDING_KEY, F.last_day("activity_date").alias("month_end"))
+        .agg(
+            F.sum(signed_quantity()).alias("month_quantity"),
+            F.sum("amount").alias("month_amount"),
+        )
+    )
+    w = Window.partitionBy(*HOLDING_KEY).orderBy("month_end").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return months.select(
+        *HOLDING_KEY,
+        "month_end",
+        F.sum("month_quantity").over(w).cast(T.DecimalType(38, 6)).alias("cumulative_total_quantity"),
+        F.sum("month_amount").over(w).cast(T.DecimalType(38, 2)).alias("cumulative_total_investment"),
+    )
+
+
 def position_history(ledger: DataFrame, symbol: str) -> DataFrame:
     """Running positions of one instrument for every account, oldest first."""
     return running_positions(ledger, symbol).orderBy("account_id", "activity_date")

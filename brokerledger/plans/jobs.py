@@ -106,6 +106,11 @@ def running_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.running_positions(Tables(spark, tables_dir).ledger)
 
 
+def month_end_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positions and net stock cash at each month end with a stock trade."""
+    return A.month_end_positions(Tables(spark, tables_dir).ledger)
+
+
 def busiest_stock(ledger: DataFrame) -> str | None:
     """The instrument with the most Buy and Sell rows (ties to the smallest name)."""
     top = (

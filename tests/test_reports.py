@@ -95,3 +95,27 @@ def test_option_premium_and_stock_totals(ledger):
 def test_trade_types(ledger):
     types = [r.trade_type for r in A.daily_activity(ledger).collect()]
     assert types.count("stocks") == 4 and types.count("options") == 4 and types.count(None) == 8
+
+
+def test_month_end_positions_equal_last_running_position_of_month(spark, data_dir):
+    from brokerledger.sources.tables import Tables
+
+    ledger = Tables(spark, f"{data_dir}/odd").ledger
+    days = A.running_positions(ledger).collect()
+    last = {}
+    for r in sorted(days, key=lambda r: r.activity_date):
+        month = (r.account_id, r.instrument, r.activity_date.year, r.activity_date.month)
+        last[month] = (r.cumulative_total_quantity, r.cumulative_total_investment)
+    got = {
+        (r.account_id, r.instrument, r.month_end.year, r.month_end.month): (r.cumulative_total_quantity, r.cumulative_total_investment)
+        for r in A.month_end_positions(ledger).collect()
+    }
+    assert got == last
+
+
+def test_month_end_positions_of_golden_statement(ledger):
+    rows = sorted((r.instrument, r.month_end, r.cumulative_total_quantity, r.cumulative_total_investment) for r in A.month_end_positions(ledger).collect())
+    assert rows == [
+        ("ACME", dt.date(2023, 1, 31), Decimal("-65"), Decimal("8429.88")),
+        ("BOLT", dt.date(2023, 1, 31), Decimal("0.250001"), Decimal("-10.00")),
+    ]
