@@ -10,7 +10,7 @@ total NULL as soon as one counted row lacks an amount.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,6 +125,27 @@ def account_cash_summary(ledger: DataFrame) -> DataFrame:
     )
 
 
+def cash_balance_history(ledger: DataFrame) -> DataFrame:
+    """Running cash balance per account at each day with cash.
+
+    Every row with an amount counts except option expiries, as in
+    :func:`net_cash`. Rows collapse to one per account and day before the
+    running sum, so an account's window holds at most one row per day.
+    """
+    days = (
+        ledger.where(cash_bearing_rows() & F.col("amount").isNotNull())
+        .groupBy("account_id", "activity_date")
+        .agg(F.sum("amount").alias("day_amount"))
+    )
+    w = Window.partitionBy("account_id").orderBy("activity_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.select(
+        "account_id",
+        "activity_date",
+        F.col("day_amount").cast(T.DecimalType(38, 2)).alias("day_amount"),
+        F.sum("day_amount").over(w).cast(T.DecimalType(38, 2)).alias("cash_balance"),
+    )
+
+
 def activity_kinds(ledger: DataFrame) -> DataFrame:
     """Distinct description and code pairs per account and instrument."""
     return ledger.select("account_id", "instrument", "description", "trans_code").distinct()

@@ -214,6 +214,11 @@ def net_funding(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.net_funding(Tables(spark, tables_dir).ledger)
 
 
+def cash_balance_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running cash balance per account at each day with cash."""
+    return R.cash_balance_history(Tables(spark, tables_dir).ledger)
+
+
 def instrument_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.instrument_report(Tables(spark, tables_dir).ledger)
 

@@ -119,3 +119,24 @@ def test_month_end_positions_of_golden_statement(ledger):
         ("ACME", dt.date(2023, 1, 31), Decimal("-65"), Decimal("8429.88")),
         ("BOLT", dt.date(2023, 1, 31), Decimal("0.250001"), Decimal("-10.00")),
     ]
+
+
+def test_final_cash_balance_equals_net_cash(spark, data_dir):
+    from brokerledger.sources.tables import Tables
+
+    ledger = Tables(spark, f"{data_dir}/odd").ledger
+    final = {}
+    for r in sorted(R.cash_balance_history(ledger).collect(), key=lambda r: r.activity_date):
+        final[r.account_id] = r.cash_balance
+    want = {}
+    for r in R.net_cash(ledger).collect():
+        if r.net_amount is not None:
+            want[r.account_id] = want.get(r.account_id, Decimal(0)) + r.net_amount
+    assert final == want
+
+
+def test_cash_balance_of_golden_statement(ledger):
+    rows = {r.activity_date: r.cash_balance for r in R.cash_balance_history(ledger).collect()}
+    assert rows[dt.date(2023, 1, 3)] == Decimal("1429.98")
+    assert rows[dt.date(2023, 1, 20)] == Decimal("13016.87")
+    assert rows[dt.date(2023, 1, 24)] == Decimal("11812.87")
