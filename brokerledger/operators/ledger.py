@@ -38,9 +38,9 @@ def classify_batch(
     columns plus ``status`` and ``in_ledger`` (true when a stored row holds
     the key, NULL for rejected records).
 
-    ``prune_on`` names key columns that are never NULL in valid records
-    (for statements: account_id and activity_date). Stored rows are then
-    first semi-joined to the batch's values of those columns, so a load
+    ``prune_on`` names key columns with few values per batch (account_id
+    and activity_date). Stored rows are then first semi-joined, NULL equal
+    to NULL, to the batch's values of those columns, so a load
     shuffles only the stored keys it can meet, not the whole ledger; Spark
     broadcasts the batch's values when their size allows. ``typed`` is read
     twice in that case, so pass a stored table, not a costly plan.
@@ -51,7 +51,9 @@ def classify_batch(
     if prune_on:
         # Only stored rows that share these key columns with a record can
         # match one; the semi-join keeps the shuffle below to those rows.
-        stored = stored.join(typed.select(*prune_on).distinct(), list(prune_on), "left_semi")
+        values = typed.select(*[F.col(c).alias(f"_p_{c}") for c in prune_on]).distinct()
+        cond = [stored[c].eqNullSafe(values[f"_p_{c}"]) for c in prune_on]
+        stored = stored.join(values, cond, "left_semi")
     stored = stored.select(
         *KEY,
         F.lit(True).alias("_stored"),
@@ -107,7 +109,7 @@ def manual_entry_status(entries: DataFrame, ledger: DataFrame) -> DataFrame:
     or an earlier accepted entry does (``in_ledger`` false). Returns the entry
     columns plus ``status`` ('added' or 'skipped') and ``in_ledger``.
     """
-    return classify_batch(entries, ledger, ["entered_at", "entry_id"])
+    return classify_batch(entries, ledger, ["entered_at", "entry_id"], prune_on=["account_id", "activity_date"])
 
 
 def manual_rows(entries_status: DataFrame) -> DataFrame:
