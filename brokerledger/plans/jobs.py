@@ -473,48 +473,65 @@ def stream_statement_texts_ingest(spark: SparkSession, tables_dir: str) -> DataF
     return ledger.read()
 
 
-def _maintained(spark: SparkSession, initial, update):
+def _maintained(spark: SparkSession, key, initial, delta, sums=None, latest=None):
     from brokerledger.streaming.ingest import MaintainedTable
 
-    return lambda folder: MaintainedTable(spark, folder, initial, update)
+    return lambda folder: MaintainedTable(spark, folder, key, initial, delta, sums, latest)
 
 
 def stream_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily activity kept current while statement rows stream into the ledger."""
     _, (table,) = _stream_load(
         spark,
         tables_dir,
         "stream_daily_activity",
-        maintained_fn=_maintained(spark, A.daily_activity, lambda s, a, l: I.refresh_daily(s, l, a)),
+        maintained_fn=_maintained(spark, A.DAILY_KEY, A.daily_activity, I.daily_delta),
     )
     return table.read()
 
 
 def stream_running_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running positions kept current while statement rows stream into the ledger."""
     _, (table,) = _stream_load(
         spark,
         tables_dir,
         "stream_running_positions",
-        maintained_fn=_maintained(spark, A.running_positions, lambda s, a, l: I.refresh_positions(s, l, a)),
+        maintained_fn=_maintained(spark, A.POSITION_KEY, A.running_positions, I.positions_delta),
     )
     return table.read()
 
 
 def stream_current_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current positions kept current by adding each batch's trades."""
     _, (table,) = _stream_load(
         spark,
         tables_dir,
         "stream_current_positions",
-        maintained_fn=_maintained(spark, A.current_positions, lambda s, a, l: I.merge_current_positions(s, a)),
+        maintained_fn=_maintained(
+            spark,
+            A.HOLDING_KEY,
+            A.current_positions,
+            lambda added, _: A.current_positions(added),
+            sums=["quantity", "net_investment"],
+            latest=["as_of_date"],
+        ),
     )
     return table.read()
 
 
 def stream_account_cash_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account cash summaries kept current by adding each batch's cash and rows."""
     _, (table,) = _stream_load(
         spark,
         tables_dir,
         "stream_account_cash_summary",
-        maintained_fn=_maintained(spark, R.account_cash_summary, lambda s, a, l: I.merge_account_cash(s, a)),
+        maintained_fn=_maintained(
+            spark,
+            ["account_id"],
+            R.account_cash_summary,
+            lambda added, _: R.account_cash_summary(added),
+            sums=["net_funding", "net_cash", "n_rows"],
+        ),
     )
     return table.read()
 
