@@ -65,7 +65,9 @@ def classify_batch(
     )
     both = stored.unionByName(tagged)
     by_key = Window.partitionBy(*KEY, "_valid")
-    ordered = by_key.orderBy(F.col("_stored").desc(), *[F.col(c).asc_nulls_last() for c in order])
+    # The remaining ledger columns break ties, so a retried task picks the same row.
+    ties = [c for c in LEDGER_COLUMNS if c not in KEY and c not in order and c in batch_cols]
+    ordered = by_key.orderBy(F.col("_stored").desc(), *[F.col(c).asc_nulls_last() for c in [*order, *ties]])
     # Stored rows sort first, so the first row of a key tells whether the
     # ledger holds it; both values come from one sorted window.
     marked = both.select(
