@@ -47,6 +47,16 @@ def _unquote(f: Column) -> Column:
     ).otherwise(f)
 
 
+def first_problem(content: Column) -> Column:
+    """The first problem token of a statement text, NULL when it reads cleanly."""
+    return F.get(F.array_remove(F.regexp_extract_all(content, F.lit(TOKEN), F.lit(1)), ""), 0)
+
+
+def reason_of(problem: Column) -> Column:
+    """Why a text with first problem token ``problem`` cannot be read, NULL if it can."""
+    return F.when(problem == '"', F.lit(OPEN_QUOTE)).when(problem.isNotNull(), F.lit(STRAY_QUOTE))
+
+
 def unreadable_reason(content: Column) -> Column:
     """NULL for a readable statement text, else why it cannot be read.
 
@@ -55,9 +65,7 @@ def unreadable_reason(content: Column) -> Column:
     of content is a 'stray quote'; a quoted field still open at the end of
     content is an 'open quote'.
     """
-    problems = F.filter(F.regexp_extract_all(content, F.lit(TOKEN), F.lit(1)), lambda t: t != "")
-    first = F.get(problems, 0)
-    return F.when(first == '"', F.lit(OPEN_QUOTE)).when(first.isNotNull(), F.lit(STRAY_QUOTE))
+    return reason_of(first_problem(content))
 
 
 def parse_records(texts: DataFrame, header: bool = True, content_col: str = "content") -> DataFrame:
@@ -71,26 +79,24 @@ def parse_records(texts: DataFrame, header: bool = True, content_col: str = "con
     the next record.
     """
     content = F.col(content_col)
-    lines = F.filter(F.regexp_extract_all(content, F.lit(RECORD), F.lit(1)), lambda r: r != "")
+    lines = F.array_remove(F.regexp_extract_all(content, F.lit(RECORD), F.lit(1)), "")
     first = 1 if header else 0
     exploded = (
-        texts.where(unreadable_reason(content).isNull())
+        texts.where(first_problem(content).isNull())
         .select(F.col("file_id").cast(T.LongType()).alias("file_id"), F.posexplode(lines).alias("pos", "line"))
         .where(F.col("pos") >= first)
         .withColumn("pos", F.col("pos") - first)
     )
-    fields = F.transform(
-        F.regexp_extract_all(F.concat(F.col("line"), F.lit(",")), F.lit(FIELD), F.lit(1)), _unquote
-    )
+    raw = F.regexp_extract_all(F.concat(F.col("line"), F.lit(",")), F.lit(FIELD), F.lit(1))
     with_fields = exploded.select(
-        "file_id", (F.col("pos") + 1).cast(T.IntegerType()).alias("record_no"), fields.alias("f")
+        "file_id", (F.col("pos") + 1).cast(T.IntegerType()).alias("record_no"), raw.alias("f")
     )
     n = F.size("f")
     return with_fields.select(
         "file_id",
         "record_no",
-        *[F.get(F.col("f"), i).alias(name) for i, name in enumerate(STATEMENT_FIELDS)],
-        F.when(n > 9, F.slice("f", 10, n - 9)).alias("extra_fields"),
+        *[_unquote(F.get(F.col("f"), i)).alias(name) for i, name in enumerate(STATEMENT_FIELDS)],
+        F.when(n > 9, F.transform(F.slice("f", 10, n - 9), _unquote)).alias("extra_fields"),
         n.cast(T.IntegerType()).alias("n_fields"),
     )
 
@@ -101,8 +107,11 @@ def unreadable_files(texts: DataFrame, files: DataFrame | None = None) -> DataFr
     ``files`` (the statement file register) supplies ``account_id`` and
     ``file_name``; they are NULL for a text with no register row.
     """
-    bad = texts.select("file_id", unreadable_reason(F.col("content")).alias("reason")).where(
-        F.col("reason").isNotNull()
+    # Project the problem token first, so the text is scanned once.
+    bad = (
+        texts.select("file_id", first_problem(F.col("content")).alias("_problem"))
+        .select("file_id", reason_of(F.col("_problem")).alias("reason"))
+        .where(F.col("reason").isNotNull())
     )
     if files is None:
         return bad.select(
