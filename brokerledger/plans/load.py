@@ -3,8 +3,9 @@
 One load runs in five written steps, each a table in the run's folder:
 
 0. the *staged* records: the batch parsed, typed and checked once;
-1. the *journal*: every record of the batch with its reject reason or its
-   status (added or skipped) and whether a stored row holds its key;
+1. the *journal*: every staged record with its status (added, skipped or
+   rejected, with the reason) and whether a stored row holds its key; only
+   stored rows of the batch's account days take part in the comparison;
 2. the quarantine of rejected records and the list of skipped duplicates,
    both read from the journal;
 3. the list of unreadable statement texts;
