@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brokerledger.schema import OPTION_CODES, STOCK_CODES
+from brokerledger.schema import CLOSING_CODES, OPENING_CODES, OPTION_CODES, STOCK_CODES
 
 DAILY_KEY = ["account_id", "activity_date", "instrument", "description", "trans_code"]
 POSITION_KEY = ["account_id", "instrument", "activity_date"]
@@ -135,6 +135,49 @@ def month_end_positions(ledger: DataFrame) -> DataFrame:
     )
 
 
+# Prefix that expiry rows put before the contract they close.
+EXPIRED_PREFIX = "Expired "
+
+
+def option_contracts(ledger: DataFrame) -> DataFrame:
+    """Per account and option contract: contracts opened and closed, premium, state.
+
+    A contract is named by its description; an expiry row's description is
+    the contract after 'Expired ', so that prefix is removed to match it.
+    Opening codes are BTO and STO, closing codes STC, BTC, OEXP and OASGN.
+    ``net_premium`` sums the amounts of the four trade codes (NULL when none
+    has one); ``is_open`` is true while more contracts were opened than
+    closed. One aggregate by account, instrument and contract.
+    """
+    codes = [*OPENING_CODES, *CLOSING_CODES]
+    desc = F.col("description")
+    contract = F.when(desc.startswith(EXPIRED_PREFIX), F.substring(desc, len(EXPIRED_PREFIX) + 1, 1 << 30)).otherwise(desc)
+    opening = F.col("trans_code").isin(*OPENING_CODES)
+    closing = F.col("trans_code").isin(*CLOSING_CODES)
+    out = (
+        ledger.where(F.col("trans_code").isin(*codes))
+        .groupBy(*HOLDING_KEY, contract.alias("contract"))
+        .agg(
+            F.sum(F.when(opening, F.col("quantity"))).alias("opened"),
+            F.sum(F.when(closing, F.col("quantity"))).alias("closed"),
+            F.sum(F.when(F.col("trans_code").isin(*OPTION_CODES), F.col("amount"))).alias("net_premium"),
+            F.min(F.when(opening, F.col("activity_date"))).alias("first_opened"),
+            F.max(F.when(closing, F.col("activity_date"))).alias("last_closed"),
+        )
+    )
+    zero = F.lit(0)
+    return out.select(
+        *HOLDING_KEY,
+        "contract",
+        F.coalesce("opened", zero).cast(T.DecimalType(28, 6)).alias("opened"),
+        F.coalesce("closed", zero).cast(T.DecimalType(28, 6)).alias("closed"),
+        F.col("net_premium").cast(T.DecimalType(28, 2)).alias("net_premium"),
+        "first_opened",
+        "last_closed",
+        (F.coalesce("opened", zero) > F.coalesce("closed", zero)).alias("is_open"),
+    )
+
+
 def position_history(ledger: DataFrame, symbol: str) -> DataFrame:
     """Running positions of one instrument for every account, oldest first."""
     return running_positions(ledger, symbol).orderBy("account_id", "activity_date")

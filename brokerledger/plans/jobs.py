@@ -111,6 +111,11 @@ def month_end_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.month_end_positions(Tables(spark, tables_dir).ledger)
 
 
+def option_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account and option contract: opened, closed, net premium and whether still open."""
+    return A.option_contracts(Tables(spark, tables_dir).ledger)
+
+
 def busiest_stock(ledger: DataFrame) -> str | None:
     """The instrument with the most Buy and Sell rows (ties to the smallest name)."""
     top = (

@@ -83,6 +83,10 @@ KEY = [
 STOCK_CODES = ["Buy", "Sell"]
 OPTION_CODES = ["STO", "STC", "BTO", "BTC"]
 EXPIRY_CODE = "OEXP"
+ASSIGNMENT_CODE = "OASGN"
+# Codes that open an option position and codes that close one (a trade, an expiry or an assignment).
+OPENING_CODES = ["BTO", "STO"]
+CLOSING_CODES = ["STC", "BTC", "OEXP", "OASGN"]
 LENDING_CODE = "SLIP"
 
 SOURCE_REPORT = "Report"

@@ -140,3 +140,15 @@ def test_cash_balance_of_golden_statement(ledger):
     assert rows[dt.date(2023, 1, 3)] == Decimal("1429.98")
     assert rows[dt.date(2023, 1, 20)] == Decimal("13016.87")
     assert rows[dt.date(2023, 1, 24)] == Decimal("11812.87")
+
+
+def test_option_contracts_of_golden_statement(ledger):
+    rows = {r.contract: r for r in A.option_contracts(ledger).collect()}
+    call = rows["ACME 1/20/2023 Call $120.00"]
+    assert (call.opened, call.closed, call.net_premium, call.is_open) == (Decimal("1"), Decimal("1"), Decimal("149.97"), False)
+    assert call.first_opened == dt.date(2023, 1, 4) and call.last_closed == dt.date(2023, 1, 20)
+    put = rows["ACME 1/13/2023 Put $90.00"]
+    assert (put.opened, put.closed, put.net_premium, put.is_open) == (Decimal("2"), Decimal("2"), Decimal("-80.00"), False)
+    assert rows["PEACH 2/17/2023 Call $1,250.00"].is_open
+    assert rows["PEACH 2/17/2023 Call $1,300.00"].net_premium == Decimal("-200.00")
+    assert len(rows) == 4
