@@ -75,9 +75,17 @@ def journal(staged: DataFrame, ledger: DataFrame) -> DataFrame:
     """Every staged record with reject reason, status and ``in_ledger``.
 
     Valid records always have account_id and activity_date, so only stored
-    rows of the batch's account and day pairs take part in the comparison.
+    rows within the batch's date range and of its account and day pairs take
+    part in the comparison. Runs one small aggregate for the date range.
     """
     checked = staged.withColumn("_valid", F.col("reject_reason").isNull())
+    # The batch's date range (two values) cuts the stored side at the scan,
+    # where Parquet statistics and date partitions skip what cannot match.
+    lo, hi = checked.where("_valid").agg(F.min("activity_date"), F.max("activity_date")).first()
+    if lo is None:
+        ledger = ledger.where(F.lit(False))
+    else:
+        ledger = ledger.where(F.col("activity_date").between(F.lit(lo), F.lit(hi)))
     return classify_batch(checked, ledger, BATCH_ORDER, valid="_valid", prune_on=["account_id", "activity_date"])
 
 
