@@ -51,3 +51,15 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     ledger = Tables(spark, f"{data_dir}/sf0.001").ledger
     plan = _plan(R.net_funding(ledger))
     assert "ReadSchema: struct<account_id:bigint,instrument:string,description:string,amount:decimal(18,2)>" in plan
+
+
+def test_load_reads_only_stored_keys_it_can_meet(spark, data_dir):
+    from brokerledger.plans.load import StatementBatch, journal, staged_records
+    from brokerledger.plans.store import new_run_dir, write_table
+
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    staged = write_table(staged_records(StatementBatch(files=t.files, rows=t.rows)), new_run_dir(spark, "test"))
+    plan = _plan(journal(staged, t.ledger))
+    assert "GreaterThanOrEqual(activity_date," in plan and "LessThanOrEqual(activity_date," in plan
+    assert "LeftSemi" in plan
+    assert plan.count("Window") == 1
