@@ -14,6 +14,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _formatted(df) -> str:
+    """The plan as ``explain("formatted")`` prints it, with every scan's filters in full."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
 READ_ONLY_JOBS = [
     "clean_dates", "clean_money", "clean_quantities", "clean_descriptions", "daily_activity",
     "running_positions", "positions_as_of", "summary_since", "summary_since_outer", "instrument_report",
@@ -59,7 +64,7 @@ def test_load_reads_only_stored_keys_it_can_meet(spark, data_dir):
 
     t = Tables(spark, f"{data_dir}/sf0.001")
     staged = write_table(staged_records(StatementBatch(files=t.files, rows=t.rows)), new_run_dir(spark, "test"))
-    plan = _plan(journal(staged, t.ledger))
+    plan = _formatted(journal(staged, t.ledger))
     assert "GreaterThanOrEqual(activity_date," in plan and "LessThanOrEqual(activity_date," in plan
     assert "LeftSemi" in plan
-    assert plan.count("Window") == 1
+    assert plan.count("Window (") == 1
