@@ -58,6 +58,9 @@ def write_statement_files(ledger: DataFrame, path: str, max_records_per_file: in
         .option("escape", '"')
         .option("lineSep", "\n")
         .option("emptyValue", "")
+        # Blanks and line breaks at either end of a field are data, not padding.
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("maxRecordsPerFile", max_records_per_file)
         .csv(path)
     )
