@@ -16,14 +16,15 @@ from pyspark.sql import types as T
 
 from brokerledger.schema import AMOUNT_TYPE, PRICE_TYPE, QUANTITY_TYPE
 
-# Month/day/four-digit year, one or two digits for month and day.
-DATE_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+# Month/day/four-digit year, one or two digits for month and day. Patterns end
+# in \z, not $, which in Java also matches before a final line break.
+DATE_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 DATE_FORMAT = "M/d/yyyy"
 # Leading unsigned number of a quantity such as '300S'.
 LEADING_NUMBER = r"^([0-9]+(\.[0-9]+)?)"
 # What an accounting amount must be once '$', ',' and parentheses are gone.
-PLAIN_NUMBER = r"^[0-9]+(\.[0-9]+)?$"
-PARENTHESISED = r"^\((.*)\)$"
+PLAIN_NUMBER = r"^[0-9]+(\.[0-9]+)?\z"
+PARENTHESISED = r"^\((.*)\)\z"
 
 
 def _col(c: str | Column) -> Column:

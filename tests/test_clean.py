@@ -40,3 +40,9 @@ def test_money(spark):
     assert _one(spark, amount_value, "n/a") is None
     assert _one(spark, amount_value, "$" + "9" * 17) is None
     assert _one(spark, price_value, "$1,234.5678") == Decimal("1234.5678")
+
+
+def test_a_trailing_line_break_is_not_a_number_or_date(spark):
+    assert _one(spark, amount_value, "5.00\n") is None
+    assert _one(spark, amount_value, "($5.00)\n") is None
+    assert _one(spark, date_value, "3/7/2021\n") is None
