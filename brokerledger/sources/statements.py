@@ -107,12 +107,12 @@ def unreadable_files(texts: DataFrame, files: DataFrame | None = None) -> DataFr
     ``files`` (the statement file register) supplies ``account_id`` and
     ``file_name``; they are NULL for a text with no register row.
     """
-    # Project the problem token first, so the text is scanned once.
-    bad = (
-        texts.select("file_id", first_problem(F.col("content")).alias("_problem"))
-        .select("file_id", reason_of(F.col("_problem")).alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    # Exploding a one-element array that is empty for a readable text drops
+    # those texts without a filter, which the optimizer would otherwise push
+    # below the projection and so scan each text twice.
+    bad = texts.select(
+        "file_id", F.explode(F.array_compact(F.array(first_problem(F.col("content"))))).alias("_problem")
+    ).select("file_id", reason_of(F.col("_problem")).alias("reason"))
     if files is None:
         return bad.select(
             "file_id",
