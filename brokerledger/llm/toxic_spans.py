@@ -2,25 +2,26 @@
 
 Labels say only whether a document is toxic, so its tokens are labelled
 first: words and word beginnings are picked one after another, each time the
-one that explains most toxic documents not yet explained and hardly occurs in
-clean ones. The random field then learns from the labelled tokens, with
+one that explains most toxic documents not yet explained, less the clean ones
+it occurs in. The random field then learns from the labelled tokens, with
 weights for a token's word, for its beginnings, for the word before it and for
 the change of tags. Forward-backward gives each token's probability of being
-toxic; a document scores as its most toxic token, and runs of toxic tokens are
-its offending spans.
+toxic. A document is scored by how many tokens it is expected to have among
+those that are likelier toxic than not, and runs of such tokens are its
+offending spans.
 
 A token is a run of letters, lower-cased where it is Latin.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from brokerledger.llm.byte_text import IS_LETTER, LOWER, SpanHasher, Texts, annotate, mix, owners
+from brokerledger.llm.byte_text import IS_LETTER, LOWER, SpanHasher, Texts, annotate, mix, owners, per_text
 from brokerledger.llm.labelled import labelled_texts
 
 #: Labelled documents to learn from, at most about so many of each label.
@@ -34,6 +35,9 @@ BEGINNINGS = (4, 5, 6, 7)
 MIN_PLACES = 6
 MIN_PRECISION = 0.85
 
+#: Clean documents are commoner than in the sample, so each counts as several.
+CLEAN_WEIGHT = 5
+
 #: Texts are tagged side by side, so larger slices take fewer steps.
 TAG_SLICE_BYTES = 4 << 20
 
@@ -85,7 +89,8 @@ class TagModel:
 
     ``known`` holds the sorted hashes of the features with a weight, ``after``
     those for the word before. ``change`` has the weight of clean-toxic,
-    toxic-clean and toxic-toxic beside clean-clean.
+    toxic-clean and toxic-toxic beside clean-clean. ``document`` is the line
+    from the expected number of toxic tokens to a document's log odds.
     """
 
     bias: float
@@ -93,6 +98,11 @@ class TagModel:
     weight: np.ndarray
     after: np.ndarray
     change: np.ndarray
+    document: tuple[float, float] = (-20.0, 0.0)
+
+
+#: Tags nothing; used where there is nothing to learn from.
+NO_MODEL = TagModel(-20.0, np.empty(0, np.uint64), np.zeros(1), np.zeros(1), np.zeros(3))
 
 
 def _look_up(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -116,14 +126,16 @@ def toxic_features(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
     _, once = np.unique(text * (len(tokens.features) + 1) + tokens.kind, return_index=True)
     feature = tokens.features[tokens.kind[once]].reshape(-1)
     place, of = np.repeat(before[once], width), np.repeat(text[once], width)
+    # Of marks that explain the same, a whole word comes first, then the longest beginning.
+    exact = np.tile(np.array([max(BEGINNINGS) + 1, *BEGINNINGS]) / 100, len(once))
     used = feature != 0
-    feature, place, of = feature[used], place[used], of[used]
+    feature, place, of, exact = feature[used], place[used], of[used], exact[used]
     _, one = np.unique(mix(feature) ^ place, return_index=True)
-    names, at = np.unique(feature[one], return_inverse=True)
+    names, example, at = np.unique(feature[one], return_index=True, return_inverse=True)
     bad = toxic[of[one]]
     hits, misses = np.bincount(at, bad, len(names)), np.bincount(at, ~bad, len(names))
     good = (hits >= MIN_PLACES) & (hits >= MIN_PRECISION * (hits + misses))
-    candidates = names[good]
+    candidates, wrong = names[good], (misses - exact[one][example])[good]
     where = _look_up(feature, candidates)
     inside = (where < len(candidates)) & toxic[of]
     pairs = np.unique(where[inside] * len(toxic) + of[inside])
@@ -131,7 +143,7 @@ def toxic_features(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
     chosen, left = [], np.ones(len(pairs), dtype=bool)
     while left.any():
         gain = np.bincount(candidate[left], minlength=len(candidates))
-        best = int(gain.argmax())
+        best = int((gain - CLEAN_WEIGHT * wrong).argmax())
         if gain[best] < MIN_PLACES:
             break
         chosen.append(candidates[best])
@@ -171,9 +183,10 @@ def fit(tokens: Tokens, toxic: np.ndarray) -> TagModel:
     text = owners(tokens.first)
     tagged = (_look_up(tokens.features, marks) < len(marks)).any(axis=1)[tokens.kind] if len(marks) else np.zeros(len(text), dtype=bool)
     if not tagged.any():
-        return TagModel(-20.0, np.empty(0, np.uint64), np.zeros(1), np.zeros(1), np.zeros(3))
+        return NO_MODEL
+    tagged, marked = tagged & toxic[text], tagged
     random = np.random.default_rng(0)
-    at = np.flatnonzero(tagged)
+    at = np.flatnonzero(marked)
     at = at[random.permutation(len(at))[:6000]]
     starts = np.concatenate([at - random.integers(0, WINDOW, len(at)), random.integers(0, len(text), 2 * len(at))])
     starts = starts[(starts >= 0) & (starts + WINDOW <= len(text))]
@@ -217,20 +230,35 @@ def fit(tokens: Tokens, toxic: np.ndarray) -> TagModel:
             v += 0.01 * (g * g - v)
             p -= RATE * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
         weight[-1] = after[-1] = 0  # features without a weight of their own
-    return TagModel(float(bias[0]), known, weight, after, change)
+    model = TagModel(float(bias[0]), known, weight, after, change)
+    return replace(model, document=_document_line(_expected(toxic_chance(tokens, model), tokens.first), toxic))
+
+
+def _expected(p: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """How many toxic tokens each text has among those likelier toxic than not, as log(1 + n)."""
+    return np.log1p(per_text(np.where(p >= TOKEN_THRESHOLD, p, 0.0), first))
+
+
+def _document_line(x: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Logistic regression of document labels on one number, by Newton's method."""
+    rows, w = np.column_stack([np.ones(len(x)), x]), np.zeros(2)
+    for _ in range(30):
+        p = _sigmoid(rows @ w)
+        bend = (rows * (p * (1 - p))[:, None]).T @ rows + np.diag([0.01, 0.01])
+        w += np.clip(np.linalg.solve(bend, rows.T @ (toxic - p) - 0.01 * w), -4, 4)
+    return float(w[0]), float(w[1])
 
 
 def train(documents: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = PER_CLASS) -> TagModel:
     """Fit on about ``per_class`` documents of each label outside the held-out fifth."""
     rows = labelled_texts(documents, labels, label, per_class).toPandas().sort_values(["doc_id", "label", "text"])
     if rows.empty:
-        return TagModel(-20.0, np.empty(0, np.uint64), np.zeros(1), np.zeros(1), np.zeros(3))
+        return NO_MODEL
     return fit(Tokens.of(Texts(pa.array(rows["text"], type=pa.string()))), rows["label"].to_numpy() == 1)
 
 
-def tag(texts: Texts, model: TagModel) -> tuple[Tokens, np.ndarray]:
-    """The tokens of each text and the probability that each is toxic."""
-    tokens = Tokens.of(texts)
+def toxic_chance(tokens: Tokens, model: TagModel) -> np.ndarray:
+    """The probability that each token is toxic."""
     place = _look_up(tokens.features, model.known)
     own, left = model.weight[place].sum(axis=1)[tokens.kind], model.after[place[:, 0]][tokens.kind]
     emit = model.bias + own
@@ -254,7 +282,7 @@ def tag(texts: Texts, model: TagModel) -> tuple[Tokens, np.ndarray]:
         ratio = backward[at] * weight[at]
         backward[at - 1] = (leave + ratio * stay) / (1 + ratio * enter)
     odds = forward * backward
-    return tokens, odds / (1 + odds)
+    return odds / (1 + odds)
 
 
 def _characters(texts: Texts, at: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -269,19 +297,17 @@ def find_toxic(
 ) -> DataFrame:
     """``documents`` with ``score``, ``predicted`` and ``spans``.
 
-    ``score`` is the highest probability of a token, 0 for a NULL text or one
-    without letters. ``spans`` lists the start and end, in characters, of each
+    A NULL text or one without letters scores as one without toxic tokens.
+    ``spans`` lists the start and end, in characters, of each
     run of toxic tokens. Equal texts get equal results, and columns named like
     the results are replaced.
     """
 
     def compute(texts: Texts) -> dict[str, np.ndarray | pa.Array]:
-        tokens, p = tag(texts, model)
+        tokens = Tokens.of(texts)
+        p = toxic_chance(tokens, model)
         of = owners(tokens.first)
-        score = np.zeros(len(texts))
-        filled = np.diff(tokens.first) > 0
-        if len(p):
-            score[filled] = np.maximum.reduceat(p, tokens.first[:-1][filled])
+        score = _sigmoid(model.document[0] + model.document[1] * _expected(p, tokens.first))
         hot = np.flatnonzero(p >= TOKEN_THRESHOLD)
         joined = np.zeros(len(hot), dtype=bool)
         joined[1:] = (np.diff(hot) == 1) & (of[hot[1:]] == of[hot[:-1]])
