@@ -123,6 +123,11 @@ def fingerprint_keys(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(keys), np.concatenate(owner)
 
 
+def _distance(left: np.ndarray, right: np.ndarray | np.int64) -> np.ndarray:
+    """Differing bits. They are counted unsigned: of a negative number numpy counts the absolute value."""
+    return np.bitwise_count((left ^ right).view(np.uint64))
+
+
 def _crowd_links(bits: np.ndarray, max_bits: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Links that join what is connected in one group, one per member reached."""
     left, right = [], []
@@ -131,7 +136,7 @@ def _crowd_links(bits: np.ndarray, max_bits: int) -> tuple[list[np.ndarray], lis
         edge, waiting = [waiting[0]], waiting[1:]
         while edge and len(waiting):
             node = edge.pop()
-            close = np.bitwise_count(waiting ^ node) <= max_bits
+            close = _distance(waiting, node) <= max_bits
             reached = waiting[close]
             if len(reached):
                 waiting = waiting[~close]
@@ -156,7 +161,7 @@ def group_links(keys: np.ndarray, bits: np.ndarray, max_bits: int) -> tuple[np.n
         same = np.flatnonzero(keys[apart:] == keys[:-apart])
         if not len(same):
             break
-        close = same[np.bitwise_count(bits[same] ^ bits[same + apart]) <= max_bits]
+        close = same[_distance(bits[same], bits[same + apart]) <= max_bits]
         left.append(bits[close])
         right.append(bits[close + apart])
     return np.concatenate(left), np.concatenate(right)
