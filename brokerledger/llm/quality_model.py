@@ -119,12 +119,16 @@ def _tree(g: np.ndarray, h: np.ndarray, depth: int = 2) -> np.ndarray:
 
 
 def _pair_tree(g: np.ndarray, h: np.ndarray) -> np.ndarray:
-    """A tree that cuts the first feature once and then each side by the second."""
-    cut = _best_cut(g.sum(axis=1), h.sum(axis=1)) or len(g) // 2
-    out = np.empty_like(g)
-    for side in (slice(0, cut), slice(cut, None)):
-        out[side] = _tree(g[side].sum(axis=0), h[side].sum(axis=0), 1)
-    return out
+    """A tree that cuts the first feature once and then each side by the second, where that explains most."""
+    best, most = None, -np.inf
+    for cut in range(1, max(2, len(g))):
+        out = np.empty_like(g)
+        for side in (slice(0, cut), slice(cut, None)):
+            out[side] = _tree(g[side].sum(axis=0), h[side].sum(axis=0), 1)
+        gain = (out * g - out * out * h / 2).sum()
+        if gain > most:
+            best, most = out, gain
+    return best
 
 
 def fit(x: np.ndarray, y: np.ndarray) -> AdditiveModel:
