@@ -37,8 +37,8 @@ def encode_documents(spark: SparkSession, tables_dir: str, model_path: str | Non
     """The piece ids of every document, decoded again to show that nothing was lost."""
     model = piece_codec.read_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
     documents = read(spark, tables_dir, "documents").select("doc_id", "text")
-    back = piece_codec.decode(piece_codec.encode(documents, model), model, text="decoded")
-    return back.select("doc_id", "ids", F.size("ids").alias("n_ids"), (F.col("decoded") == F.col("text")).alias("restored"))
+    encoded = piece_codec.encode(documents, model, restored="restored")
+    return encoded.select("doc_id", "ids", F.size("ids").alias("n_ids"), "restored")
 
 
 def classify_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
