@@ -35,14 +35,6 @@ def signed_quantity(code: str | Column = "trans_code", qty: str | Column = "quan
     return F.when(F.lower(c) == "sell", -q).otherwise(q)
 
 
-def with_trade_type(df: DataFrame) -> DataFrame:
-    return df.withColumn("trade_type", trade_type())
-
-
-def with_signed_quantity(df: DataFrame) -> DataFrame:
-    return df.withColumn("signed_quantity", signed_quantity())
-
-
 def code_trade_types(ledger: DataFrame) -> DataFrame:
     """One row per distinct transaction code with its trade type."""
     return ledger.select("trans_code").distinct().select("trans_code", trade_type().alias("trade_type"))
@@ -136,27 +128,31 @@ def month_end_positions(ledger: DataFrame) -> DataFrame:
 
 
 # Prefix that expiry rows put before the contract they close.
-EXPIRED_PREFIX = "Expired "
+EXPIRED_PREFIX = "Option Expiration for "
+
+
+def contract_name() -> Column:
+    """The option contract a row is about: its description without the prefix of expiry rows."""
+    d = F.col("description")
+    return F.when(d.startswith(EXPIRED_PREFIX), F.substring(d, len(EXPIRED_PREFIX) + 1, 1 << 30)).otherwise(d)
 
 
 def option_contracts(ledger: DataFrame) -> DataFrame:
     """Per account and option contract: contracts opened and closed, premium, state.
 
     A contract is named by its description; an expiry row's description is
-    the contract after 'Expired ', so that prefix is removed to match it.
+    the contract after 'Option Expiration for ', so that prefix is removed to match it.
     Opening codes are BTO and STO, closing codes STC, BTC, OEXP and OASGN.
     ``net_premium`` sums the amounts of the four trade codes (NULL when none
     has one); ``is_open`` is true while more contracts were opened than
     closed. One aggregate by account, instrument and contract.
     """
     codes = [*OPENING_CODES, *CLOSING_CODES]
-    desc = F.col("description")
-    contract = F.when(desc.startswith(EXPIRED_PREFIX), F.substring(desc, len(EXPIRED_PREFIX) + 1, 1 << 30)).otherwise(desc)
     opening = F.col("trans_code").isin(*OPENING_CODES)
     closing = F.col("trans_code").isin(*CLOSING_CODES)
     out = (
         ledger.where(F.col("trans_code").isin(*codes))
-        .groupBy(*HOLDING_KEY, contract.alias("contract"))
+        .groupBy(*HOLDING_KEY, contract_name().alias("contract"))
         .agg(
             F.sum(F.when(opening, F.col("quantity"))).alias("opened"),
             F.sum(F.when(closing, F.col("quantity"))).alias("closed"),
@@ -228,7 +224,7 @@ def _since(ledger: DataFrame, since) -> DataFrame:
     return ledger.where(F.col("activity_date") >= F.lit(since).cast(T.DateType()))
 
 
-def _side_totals(ledger: DataFrame, since) -> DataFrame:
+def _side_totals(ledger: DataFrame, since, key: list[str]) -> DataFrame:
     """Stock and option totals per account and instrument in one aggregate.
 
     Summing ledger rows directly equals summing their daily roll-up, so the
@@ -237,7 +233,7 @@ def _side_totals(ledger: DataFrame, since) -> DataFrame:
     rows = _since(ledger.where(F.col("trans_code").isin(*STOCK_CODES, *OPTION_CODES)), since)
     is_stock = F.col("trans_code").isin(*STOCK_CODES)
     is_option = F.col("trans_code").isin(*OPTION_CODES)
-    return rows.groupBy(*HOLDING_KEY).agg(
+    return rows.groupBy(*key).agg(
         F.sum(F.when(is_stock, F.col("amount"))).cast(T.DecimalType(38, 2)).alias("stock_net_value"),
         F.sum(F.when(is_stock, signed_quantity())).cast(T.DecimalType(38, 6)).alias("stocks_net_quantity"),
         F.sum(F.when(is_option, F.col("amount"))).cast(T.DecimalType(38, 2)).alias("options_net_value"),
@@ -263,7 +259,7 @@ def options_net_since(ledger: DataFrame, since=None) -> DataFrame:
     )
 
 
-def summary_since(ledger: DataFrame, since=None, symbol: str | None = None, how: str = "inner") -> DataFrame:
+def summary_since(ledger: DataFrame, since=None, symbol: str | None = None, how: str = "inner", key: list[str] = HOLDING_KEY) -> DataFrame:
     """Stock net value, net share change and option net value since a date.
 
     ``how='inner'`` keeps only instruments with both stock and option trades
@@ -272,14 +268,14 @@ def summary_since(ledger: DataFrame, since=None, symbol: str | None = None, how:
     """
     if symbol is not None:
         ledger = ledger.where(F.col("instrument") == symbol)
-    t = _side_totals(ledger, since)
+    t = _side_totals(ledger, since, key)
     if how == "inner":
         t = t.where((F.col("_n_stock") > 0) & (F.col("_n_option") > 0))
     elif how in ("outer", "full", "full_outer"):
         pass
     else:
         raise ValueError(f"how must be 'inner' or 'outer', not {how!r}")
-    return t.select(*HOLDING_KEY, "stock_net_value", "stocks_net_quantity", "options_net_value")
+    return t.select(*key, "stock_net_value", "stocks_net_quantity", "options_net_value")
 
 
 def adjusted_avg_price(ledger: DataFrame, since=None) -> DataFrame:

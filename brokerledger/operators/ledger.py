@@ -32,9 +32,10 @@ def classify_batch(
     holds its key. When ``valid`` names a boolean column, records where it is
     false are rejected and take no part in the key comparison.
 
-    The stored keys and the batch are unioned and partitioned once by the key
-    (and validity); stored rows sort first in each key, so one window pass
-    gives every record's status and the batch is read once. Returns the batch
+    The stored keys and the valid records are unioned and partitioned once by
+    the key; stored rows sort first in each key, so one window pass gives
+    every record's status. Rejected records, whose failed fields are NULL and
+    would all meet under one key, pass by the window. Returns the batch
     columns plus ``status`` and ``in_ledger`` (true when a stored row holds
     the key, NULL for rejected records).
 
@@ -57,14 +58,13 @@ def classify_batch(
     stored = stored.select(
         *KEY,
         F.lit(True).alias("_stored"),
-        F.lit(True).alias("_valid"),
         *[F.lit(None).cast(typed.schema[c].dataType).alias(c) for c in batch_cols if c not in KEY],
     )
-    tagged = typed.select(
-        *KEY, F.lit(False).alias("_stored"), is_valid.alias("_valid"), *[c for c in batch_cols if c not in KEY]
+    tagged = typed.where(is_valid).select(
+        *KEY, F.lit(False).alias("_stored"), *[c for c in batch_cols if c not in KEY]
     )
     both = stored.unionByName(tagged)
-    by_key = Window.partitionBy(*KEY, "_valid")
+    by_key = Window.partitionBy(*KEY)
     # The remaining ledger columns break ties, so a retried task picks the same row.
     ties = [c for c in LEDGER_COLUMNS if c not in KEY and c not in order and c in batch_cols]
     ordered = by_key.orderBy(F.col("_stored").desc(), *[F.col(c).asc_nulls_last() for c in [*order, *ties]])
@@ -75,13 +75,14 @@ def classify_batch(
         F.first("_stored").over(ordered).alias("_in_ledger"),
         F.row_number().over(ordered).alias("_rank"),
     ).where(~F.col("_stored"))
-    status = (
-        F.when(~F.col("_valid"), F.lit(REJECTED))
-        .when(~F.col("_in_ledger") & (F.col("_rank") == 1), F.lit(ADDED))
-        .otherwise(F.lit(SKIPPED))
+    status = F.when(~F.col("_in_ledger") & (F.col("_rank") == 1), F.lit(ADDED)).otherwise(F.lit(SKIPPED))
+    judged = marked.select(*batch_cols, status.alias("status"), F.col("_in_ledger").alias("in_ledger"))
+    if valid is None:
+        return judged
+    rejected = typed.where(~is_valid).select(
+        *batch_cols, F.lit(REJECTED).alias("status"), F.lit(None).cast("boolean").alias("in_ledger")
     )
-    in_ledger = F.when(F.col("_valid"), F.col("_in_ledger"))
-    return marked.select(*batch_cols, status.alias("status"), in_ledger.alias("in_ledger"))
+    return judged.unionByName(rejected)
 
 
 def first_per_key(typed: DataFrame, order: list[str], keep: list[str]) -> DataFrame:
@@ -95,15 +96,6 @@ def first_per_key(typed: DataFrame, order: list[str], keep: list[str]) -> DataFr
     return typed.groupBy(*KEY).agg(first).select(*KEY, *[F.col(f"_first.{c}").alias(c) for c in keep])
 
 
-def new_rows(typed: DataFrame, ledger: DataFrame, order: list[str]) -> DataFrame:
-    """Rows a batch adds: first record per key, and no stored row holds the key."""
-    keep = [c for c in LEDGER_COLUMNS if c not in KEY]
-    winners = first_per_key(typed, order, keep)
-    stored = ledger.select(*KEY)
-    cond = [winners[c].eqNullSafe(stored[c]) for c in KEY]
-    return winners.join(stored, cond, "left_anti").select(*LEDGER_COLUMNS)
-
-
 def manual_entry_status(entries: DataFrame, ledger: DataFrame) -> DataFrame:
     """Status of hand-keyed entries, taken in order of entered_at, then entry_id.
 

@@ -1,9 +1,9 @@
--- Per account and option contract (the description, without the 'Expired '
--- prefix of expiry rows): contracts opened (BTO, STO) and closed (STC, BTC,
+-- Per account and option contract (the description, without the
+-- 'Option Expiration for ' prefix of expiry rows): contracts opened (BTO, STO) and closed (STC, BTC,
 -- OEXP, OASGN), net premium of the four trade codes, dates, and open state.
 WITH c AS (
   SELECT account_id, instrument,
-         CASE WHEN starts_with(description, 'Expired ') THEN substr(description, 9) ELSE description END AS contract,
+         CASE WHEN starts_with(description, 'Option Expiration for ') THEN substr(description, 23) ELSE description END AS contract,
          trans_code, quantity, amount, activity_date
   FROM ledger_entries
   WHERE trans_code IN ('BTO', 'STO', 'STC', 'BTC', 'OEXP', 'OASGN')

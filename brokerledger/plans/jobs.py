@@ -6,6 +6,10 @@ Every job reads the stored tables of ``tables_dir`` (see
 folder under the session's ``spark.checkpoint.dir`` and return what they
 wrote, read back, so the result never recomputes the load.
 
+A ``ledger_dir`` names the folder of a lasting ledger. Loads and streams given
+one add to it and go on where the last run ended; reports given the same one
+show what was added.
+
 Parameters that a person would choose (a symbol, a start date) are keyword
 arguments with the defaults used in the examples of the docs.
 """
@@ -21,23 +25,27 @@ from brokerledger.functions.clean import clean_dates as _clean_dates
 from brokerledger.functions.clean import clean_descriptions as _clean_descriptions
 from brokerledger.functions.clean import clean_money as _clean_money
 from brokerledger.functions.clean import clean_quantities as _clean_quantities
+from brokerledger.operators import accounts, lots
 from brokerledger.operators import analytics as A
 from brokerledger.operators import incremental as I
 from brokerledger.operators import ledger as L
 from brokerledger.operators import reports as R
 from brokerledger.operators.validate import check_records, normalize, rejected_records
+from brokerledger.plans.books import add_manual_entries as _add_manual
+from brokerledger.plans.books import open_ledger, year_end_closes
 from brokerledger.plans.load import (
     StatementBatch,
     load_statements as _load,
     load_summary,
     skipped_rows,
 )
-from brokerledger.plans.sql import register_summary_function, register_views, summary_since_all
-from brokerledger.plans.store import LedgerTable, new_run_dir, write_table
+from brokerledger.plans.sql import register_summary_function, register_views, summary_since_requests
+from brokerledger.plans.store import LedgerTable, is_complete, new_run_dir, write_table
 from brokerledger.schema import DATE_FIELDS, LEDGER_COLUMNS, PRICE_TYPE, AMOUNT_TYPE, STOCK_CODES
 from brokerledger.sources.render import read_rendered_statements, write_statement_files
 from brokerledger.sources.statements import parse_records, ragged_records, rows_as_records, unreadable_files as _unreadable
-from brokerledger.sources.tables import Tables
+from brokerledger.sources.tables import Tables, stream_table
+from brokerledger.streaming.ingest import MaintainedTable, ingest_manual_entries, ingest_statements
 
 ALL_TIME = dt.date(2000, 1, 1)
 CASH_SINCE = dt.date(2022, 8, 19)
@@ -77,43 +85,49 @@ def clean_money(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------- ledger analytics
 
 
-def trade_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.code_trade_types(Tables(spark, tables_dir).ledger)
+def _ledger(spark: SparkSession, tables_dir: str, ledger_dir: str | None) -> DataFrame:
+    """The stored ledger, with what was added to the lasting one in ``ledger_dir`` if that is given."""
+    t = Tables(spark, tables_dir)
+    return t.ledger if ledger_dir is None else open_ledger(spark, ledger_dir, [t.path("ledger_entries")]).read()
+
+
+def trade_type(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    return A.code_trade_types(_ledger(spark, tables_dir, ledger_dir))
 
 
-def signed_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ledger = Tables(spark, tables_dir).ledger
+def signed_quantity(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    ledger = _ledger(spark, tables_dir, ledger_dir)
     return ledger.select(*L.KEY, A.signed_quantity().alias("signed_quantity"))
 
 
-def daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.daily_activity(Tables(spark, tables_dir).ledger)
+def daily_activity(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    return A.daily_activity(_ledger(spark, tables_dir, ledger_dir))
 
 
-def activity_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.activity_kinds(Tables(spark, tables_dir).ledger)
+def activity_kinds(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    return R.activity_kinds(_ledger(spark, tables_dir, ledger_dir))
 
 
-def ledger_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.row_count(Tables(spark, tables_dir).ledger)
+def ledger_row_count(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    return R.row_count(_ledger(spark, tables_dir, ledger_dir))
 
 
-def cash_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.cash_rows(Tables(spark, tables_dir).ledger)
+def cash_rows(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    return R.cash_rows(_ledger(spark, tables_dir, ledger_dir))
 
 
-def running_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.running_positions(Tables(spark, tables_dir).ledger)
+def running_positions(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    return A.running_positions(_ledger(spark, tables_dir, ledger_dir))
 
 
-def month_end_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def month_end_positions(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Positions and net stock cash at each month end with a stock trade."""
-    return A.month_end_positions(Tables(spark, tables_dir).ledger)
+    return A.month_end_positions(_ledger(spark, tables_dir, ledger_dir))
 
 
-def option_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def option_contracts(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Per account and option contract: opened, closed, net premium and whether still open."""
-    return A.option_contracts(Tables(spark, tables_dir).ledger)
+    return A.option_contracts(_ledger(spark, tables_dir, ledger_dir))
 
 
 def busiest_stock(ledger: DataFrame) -> str | None:
@@ -129,107 +143,140 @@ def busiest_stock(ledger: DataFrame) -> str | None:
     return top[0]["instrument"] if top else None
 
 
-def position_history(spark: SparkSession, tables_dir: str, symbol: str | None = None) -> DataFrame:
+def position_history(spark: SparkSession, tables_dir: str, symbol: str | None = None, ledger_dir: str | None = None) -> DataFrame:
     """Running positions of one instrument, every account, oldest first.
 
     Without ``symbol`` the instrument with the most stock trades is shown.
     """
-    ledger = Tables(spark, tables_dir).ledger
+    ledger = _ledger(spark, tables_dir, ledger_dir)
     if symbol is None:
         symbol = busiest_stock(ledger) or ""
     return A.position_history(ledger, symbol)
 
 
-def current_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.current_positions(Tables(spark, tables_dir).ledger)
+def current_positions(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    return A.current_positions(_ledger(spark, tables_dir, ledger_dir))
+
+
+def positions_as_of(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, ledger_dir: str | None = None) -> DataFrame:
+    return A.positions_as_of(_ledger(spark, tables_dir, ledger_dir), as_of)
+
+
+def running_avg_price(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    return A.running_avg_price(_ledger(spark, tables_dir, ledger_dir))
 
 
-def positions_as_of(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return A.positions_as_of(Tables(spark, tables_dir).ledger, as_of)
+def instrument_history(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    return R.instrument_history(_ledger(spark, tables_dir, ledger_dir))
 
 
-def running_avg_price(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.running_avg_price(Tables(spark, tables_dir).ledger)
+def option_history(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    return A.option_history(_ledger(spark, tables_dir, ledger_dir))
 
 
-def instrument_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.instrument_history(Tables(spark, tables_dir).ledger)
+def stocks_net_since(spark: SparkSession, tables_dir: str, since: dt.date = ALL_TIME, ledger_dir: str | None = None) -> DataFrame:
+    return A.stocks_net_since(_ledger(spark, tables_dir, ledger_dir), since)
 
 
-def option_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.option_history(Tables(spark, tables_dir).ledger)
+def options_net_since(spark: SparkSession, tables_dir: str, since: dt.date = ALL_TIME, ledger_dir: str | None = None) -> DataFrame:
+    return A.options_net_since(_ledger(spark, tables_dir, ledger_dir), since)
 
 
-def stocks_net_since(spark: SparkSession, tables_dir: str, since: dt.date = ALL_TIME) -> DataFrame:
-    return A.stocks_net_since(Tables(spark, tables_dir).ledger, since)
+def summary_since(spark: SparkSession, tables_dir: str, since: dt.date = ALL_TIME, ledger_dir: str | None = None) -> DataFrame:
+    return A.summary_since(_ledger(spark, tables_dir, ledger_dir), since)
 
 
-def options_net_since(spark: SparkSession, tables_dir: str, since: dt.date = ALL_TIME) -> DataFrame:
-    return A.options_net_since(Tables(spark, tables_dir).ledger, since)
+def summary_since_outer(spark: SparkSession, tables_dir: str, since: dt.date = ALL_TIME, ledger_dir: str | None = None) -> DataFrame:
+    return A.summary_since(_ledger(spark, tables_dir, ledger_dir), since, how="outer")
 
 
-def summary_since(spark: SparkSession, tables_dir: str, since: dt.date = ALL_TIME) -> DataFrame:
-    return A.summary_since(Tables(spark, tables_dir).ledger, since)
+def adjusted_avg_price(spark: SparkSession, tables_dir: str, since: dt.date = ALL_TIME, ledger_dir: str | None = None) -> DataFrame:
+    return A.adjusted_avg_price(_ledger(spark, tables_dir, ledger_dir), since)
 
 
-def summary_since_outer(spark: SparkSession, tables_dir: str, since: dt.date = ALL_TIME) -> DataFrame:
-    return A.summary_since(Tables(spark, tables_dir).ledger, since, how="outer")
+def realized_gains(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """The gain of every stock sale, matched first in first out with its purchases."""
+    return lots.realized_gains(_ledger(spark, tables_dir, ledger_dir))
 
 
-def adjusted_avg_price(spark: SparkSession, tables_dir: str, since: dt.date = ALL_TIME) -> DataFrame:
-    return A.adjusted_avg_price(Tables(spark, tables_dir).ledger, since)
+def option_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opening and closing option fills matched first in first out, with the premium realised."""
+    return lots.option_round_trips(Tables(spark, tables_dir).fills)
+
+
+def portfolio_value(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Every holding at its latest traded price, and its result so far."""
+    return accounts.portfolio_value(_ledger(spark, tables_dir, ledger_dir))
+
+
+def annual_income_report(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Income per account and year by kind, for tax returns."""
+    return accounts.annual_income(_ledger(spark, tables_dir, ledger_dir))
+
+
+def statement_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days without a readable statement, with the hand-keyed entries that stand in for them."""
+    t = Tables(spark, tables_dir)
+    return accounts.statement_gaps(t.files, _unreadable(t.texts), t.manual)
+
+
+def unconfirmed_manual_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hand-keyed entries that the statements of their days do not show."""
+    t = Tables(spark, tables_dir)
+    records = normalize(check_records(_batch(t).records(), t.files))
+    return accounts.unconfirmed_entries(t.manual, records, t.files, _unreadable(t.texts))
 
 
 # ----------------------------------------------------------- cash reports
 
 
-def option_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.option_premium(Tables(spark, tables_dir).ledger)
+def option_premium(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    return R.option_premium(_ledger(spark, tables_dir, ledger_dir))
 
 
-def stock_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.stock_totals(Tables(spark, tables_dir).ledger)
+def stock_totals(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    return R.stock_totals(_ledger(spark, tables_dir, ledger_dir))
 
 
-def non_stock_cash(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.non_stock_cash(Tables(spark, tables_dir).ledger)
+def non_stock_cash(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    return R.non_stock_cash(_ledger(spark, tables_dir, ledger_dir))
 
 
-def non_stock_cash_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.non_stock_cash(Tables(spark, tables_dir).ledger, missing="propagate")
+def non_stock_cash_strict(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    return R.non_stock_cash(_ledger(spark, tables_dir, ledger_dir), missing="propagate")
 
 
-def net_cash(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.net_cash(Tables(spark, tables_dir).ledger)
+def net_cash(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    return R.net_cash(_ledger(spark, tables_dir, ledger_dir))
 
 
-def net_cash_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.net_cash(Tables(spark, tables_dir).ledger, missing="propagate")
+def net_cash_strict(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    return R.net_cash(_ledger(spark, tables_dir, ledger_dir), missing="propagate")
 
 
-def net_cash_since(spark: SparkSession, tables_dir: str, since: dt.date = CASH_SINCE) -> DataFrame:
-    return R.net_cash(Tables(spark, tables_dir).ledger, since=since)
+def net_cash_since(spark: SparkSession, tables_dir: str, since: dt.date = CASH_SINCE, ledger_dir: str | None = None) -> DataFrame:
+    return R.net_cash(_ledger(spark, tables_dir, ledger_dir), since=since)
 
 
-def net_cash_since_strict(spark: SparkSession, tables_dir: str, since: dt.date = CASH_SINCE) -> DataFrame:
-    return R.net_cash(Tables(spark, tables_dir).ledger, since=since, missing="propagate")
+def net_cash_since_strict(spark: SparkSession, tables_dir: str, since: dt.date = CASH_SINCE, ledger_dir: str | None = None) -> DataFrame:
+    return R.net_cash(_ledger(spark, tables_dir, ledger_dir), since=since, missing="propagate")
 
 
-def net_funding(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.net_funding(Tables(spark, tables_dir).ledger)
+def net_funding(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    return R.net_funding(_ledger(spark, tables_dir, ledger_dir))
 
 
-def cash_balance_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cash_balance_history(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Running cash balance per account at each day with cash."""
-    return R.cash_balance_history(Tables(spark, tables_dir).ledger)
+    return R.cash_balance_history(_ledger(spark, tables_dir, ledger_dir))
 
 
-def instrument_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.instrument_report(Tables(spark, tables_dir).ledger)
+def instrument_report(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    return R.instrument_report(_ledger(spark, tables_dir, ledger_dir))
 
 
-def account_cash_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.account_cash_summary(Tables(spark, tables_dir).ledger)
+def account_cash_summary(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    return R.account_cash_summary(_ledger(spark, tables_dir, ledger_dir))
 
 
 # ------------------------------------------------------- statement scans
@@ -277,23 +324,24 @@ def normalize_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ loads
 
 
-def _ledger_table(spark: SparkSession, t: Tables, run: str, base: bool = True) -> LedgerTable:
-    return LedgerTable(spark, [t.path("ledger_entries")] if base else [], f"{run}/ledger_appends")
+def _ledger_table(spark: SparkSession, t: Tables, folder: str, base: bool = True) -> LedgerTable:
+    return open_ledger(spark, folder, [t.path("ledger_entries")] if base else [])
 
 
-def _run_load(spark: SparkSession, tables_dir: str, job: str, batch_filter=None):
+def _run_load(spark: SparkSession, tables_dir: str, job: str, batch_filter=None, ledger_dir: str | None = None):
     t = Tables(spark, tables_dir)
     run = new_run_dir(spark, job)
     batch = _batch(t)
     if batch_filter is not None:
         batch = batch_filter(batch, t)
-    result = _load(spark, batch, _ledger_table(spark, t, run), f"{run}/load", "statements")
+    load_id = "statements" if ledger_dir is None else run.rsplit("/", 1)[1]
+    result = _load(spark, batch, _ledger_table(spark, t, ledger_dir or run), f"{run}/load", load_id)
     return t, run, batch, result
 
 
-def load_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_statements(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Load every statement record; the ledger after the load."""
-    _, _, _, result = _run_load(spark, tables_dir, "load_statements")
+    _, _, _, result = _run_load(spark, tables_dir, "load_statements", ledger_dir=ledger_dir)
     return result.ledger.read()
 
 
@@ -313,24 +361,30 @@ def load_summary_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_summary(batch, result.journal)
 
 
-def load_arrivals_since(spark: SparkSession, tables_dir: str, since: dt.datetime = ARRIVALS_SINCE) -> DataFrame:
+def load_arrivals_since(
+    spark: SparkSession, tables_dir: str, since: dt.datetime | None = None, ledger_dir: str | None = None
+) -> DataFrame:
     """One run of the scheduled load: files received at or after ``since``.
 
-    The run records, next to its reports, the time range of arrivals it
-    covered, so the next run can start where this one ended.
+    Each run records the time range of arrivals it covered. With a lasting
+    ledger and no ``since``, a run starts where the last one ended.
     """
+    marks = f"{ledger_dir}/arrivals_loaded" if ledger_dir else None
+    if since is None and marks and is_complete(spark, marks):
+        since = spark.read.parquet(marks).agg(F.max("loaded_until")).first()[0]
+    since = since or ARRIVALS_SINCE
 
     def arrived(batch: StatementBatch, t: Tables) -> StatementBatch:
         files = t.files.where(F.col("received_at") >= F.lit(since).cast("timestamp"))
         return batch.only_files(files)
 
-    t, run, batch, result = _run_load(spark, tables_dir, "load_arrivals_since", arrived)
+    t, run, batch, result = _run_load(spark, tables_dir, "load_arrivals_since", arrived, ledger_dir)
     mark = batch.files.agg(
         F.lit(since).cast("timestamp").alias("loaded_from"),
-        F.max("received_at").alias("loaded_until"),
+        F.greatest(F.lit(since).cast("timestamp"), F.max("received_at")).alias("loaded_until"),
         F.count(F.lit(1)).alias("n_files"),
     )
-    write_table(mark, f"{run}/arrivals_loaded")
+    mark.write.mode("append").parquet(marks or f"{run}/arrivals_loaded")
     return result.added
 
 
@@ -348,20 +402,22 @@ def incremental_daily_activity(spark: SparkSession, tables_dir: str) -> DataFram
     """Daily activity of the stored ledger, then updated for one statement load."""
     t = Tables(spark, tables_dir)
     run = new_run_dir(spark, "incremental_daily_activity")
-    stored = write_table(A.daily_activity(t.ledger), f"{run}/daily_activity/v0")
+    table = MaintainedTable(spark, f"{run}/daily_activity", A.DAILY_KEY, A.daily_activity, I.daily_delta)
+    table.start(t.ledger)
     result = _load(spark, _batch(t), _ledger_table(spark, t, run), f"{run}/load", "statements")
-    updated = I.refresh_daily(stored, result.ledger.read(), result.added)
-    return write_table(updated, f"{run}/daily_activity/v1")
+    table.apply(0, result.added, result.ledger.read())
+    return table.read()
 
 
 def incremental_running_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running positions of the stored ledger, then restated for one statement load."""
     t = Tables(spark, tables_dir)
     run = new_run_dir(spark, "incremental_running_positions")
-    stored = write_table(A.running_positions(t.ledger), f"{run}/running_positions/v0")
+    table = MaintainedTable(spark, f"{run}/running_positions", A.POSITION_KEY, A.running_positions, I.positions_delta)
+    table.start(t.ledger)
     result = _load(spark, _batch(t), _ledger_table(spark, t, run), f"{run}/load", "statements")
-    updated = I.refresh_positions(stored, result.ledger.read(), result.added)
-    return write_table(updated, f"{run}/running_positions/v1")
+    table.apply(0, result.added, result.ledger.read())
+    return table.read()
 
 
 def restated_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -378,20 +434,10 @@ def rebuild_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "rebuild_ledger")
     ledger = _ledger_table(spark, t, run, base=False)
     _load(spark, _batch(t), ledger, f"{run}/load", "statements")
-    _add_manual(spark, t.manual, ledger, f"{run}/manual", "manual")
+    _add_manual(t.manual, ledger, f"{run}/manual", "manual")
     return ledger.read()
 
 
-def _add_manual(spark: SparkSession, entries: DataFrame, ledger: LedgerTable, report_dir: str, load_id: str) -> DataFrame:
-    status = write_table(L.manual_entry_status(entries, ledger.read(exclude_load=load_id)), f"{report_dir}/status")
-    write_table(
-        status.where(F.col("status") == L.SKIPPED).select("entry_id", "account_id", "in_ledger"),
-        f"{report_dir}/refused",
-    )
-    ledger.append(L.manual_rows(status), load_id)
-    return status
-
-
 def manual_entry_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hand-keyed entries refused, reported before anything is written."""
     t = Tables(spark, tables_dir)
@@ -403,12 +449,16 @@ def add_manual_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     run = new_run_dir(spark, "add_manual_entries")
     ledger = _ledger_table(spark, t, run)
-    _add_manual(spark, t.manual, ledger, f"{run}/manual", "manual")
+    _add_manual(t.manual, ledger, f"{run}/manual", "manual")
     return ledger.read()
 
 
-def ledger_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.violations(Tables(spark, tables_dir).ledger)
+def ledger_violations(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None, fail: bool = False) -> DataFrame:
+    """Rows that break the ledger's constraints; with ``fail`` any such row raises an error."""
+    ledger = _ledger(spark, tables_dir, ledger_dir)
+    if fail:
+        L.check_ledger(ledger)
+    return L.violations(ledger)
 
 
 def ledger_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -436,82 +486,79 @@ def statement_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- SQL
 
 
-def sql_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    register_views(spark, Tables(spark, tables_dir).ledger)
+def sql_views(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    register_views(spark, _ledger(spark, tables_dir, ledger_dir))
     return spark.sql("SELECT * FROM running_positions")
 
 
-def summary_since_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ledger = Tables(spark, tables_dir).ledger
+def summary_since_sql(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    ledger = _ledger(spark, tables_dir, ledger_dir)
     register_views(spark, ledger)
     register_summary_function(spark)
-    return summary_since_all(spark, ALL_TIME)
-
-
+    requests = ledger.select(F.lit(ALL_TIME).alias("since"), F.col("instrument").alias("symbol")).distinct()
+    return summary_since_requests(ledger, requests).drop("since")
 
 
 # ------------------------------------------------------------- streaming
 
 
-def _stream_load(spark: SparkSession, tables_dir: str, job: str, kind: str = "rows", maintained_fn=None):
-    from brokerledger.sources.tables import stream_table
-    from brokerledger.streaming.ingest import ingest_statements
-
+def _stream_load(spark: SparkSession, tables_dir: str, job: str, ledger_dir: str | None, kind: str = "rows", maintained_fn=None):
     t = Tables(spark, tables_dir)
-    run = new_run_dir(spark, job)
-    ledger = _ledger_table(spark, t, run)
+    run = f"{ledger_dir}/streams/{job}" if ledger_dir else new_run_dir(spark, job)
+    ledger = _ledger_table(spark, t, ledger_dir or run)
     maintained = [maintained_fn(f"{run}/report")] if maintained_fn else []
     source = stream_table(spark, tables_dir, "statement_rows" if kind == "rows" else "statement_texts")
-    ingest_statements(spark, source, t.files, ledger, run, kind=kind, maintained=maintained)
+    ingest_statements(spark, source, t.files, ledger, run, kind=kind, maintained=maintained, name=job)
     return ledger, maintained
 
 
-def stream_statement_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_statement_ingest(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Statement rows streamed into the ledger; the final ledger."""
-    ledger, _ = _stream_load(spark, tables_dir, "stream_statement_ingest")
+    ledger, _ = _stream_load(spark, tables_dir, "stream_statement_ingest", ledger_dir)
     return ledger.read()
 
 
-def stream_statement_texts_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_statement_texts_ingest(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Whole statement files streamed into the ledger; the final ledger."""
-    ledger, _ = _stream_load(spark, tables_dir, "stream_statement_texts_ingest", kind="texts")
+    ledger, _ = _stream_load(spark, tables_dir, "stream_statement_texts_ingest", ledger_dir, kind="texts")
     return ledger.read()
 
 
 def _maintained(spark: SparkSession, key, initial, delta, sums=None, latest=None):
-    from brokerledger.streaming.ingest import MaintainedTable
-
     return lambda folder: MaintainedTable(spark, folder, key, initial, delta, sums, latest)
 
 
-def stream_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_daily_activity(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Daily activity kept current while statement rows stream into the ledger."""
     _, (table,) = _stream_load(
         spark,
         tables_dir,
         "stream_daily_activity",
+        ledger_dir,
         maintained_fn=_maintained(spark, A.DAILY_KEY, A.daily_activity, I.daily_delta),
     )
     return table.read()
 
 
-def stream_running_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_running_positions(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Running positions kept current while statement rows stream into the ledger."""
     _, (table,) = _stream_load(
         spark,
         tables_dir,
         "stream_running_positions",
+        ledger_dir,
         maintained_fn=_maintained(spark, A.POSITION_KEY, A.running_positions, I.positions_delta),
     )
     return table.read()
 
 
-def stream_current_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_current_positions(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Current positions kept current by adding each batch's trades."""
     _, (table,) = _stream_load(
         spark,
         tables_dir,
         "stream_current_positions",
+        ledger_dir,
         maintained_fn=_maintained(
             spark,
             A.HOLDING_KEY,
@@ -524,12 +571,13 @@ def stream_current_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read()
 
 
-def stream_account_cash_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_account_cash_summary(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Account cash summaries kept current by adding each batch's cash and rows."""
     _, (table,) = _stream_load(
         spark,
         tables_dir,
         "stream_account_cash_summary",
+        ledger_dir,
         maintained_fn=_maintained(
             spark,
             ["account_id"],
@@ -541,14 +589,11 @@ def stream_account_cash_summary(spark: SparkSession, tables_dir: str) -> DataFra
     return table.read()
 
 
-def stream_manual_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_manual_entries(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Hand-keyed entries streamed into the ledger; the final ledger."""
-    from brokerledger.sources.tables import stream_table
-    from brokerledger.streaming.ingest import ingest_manual_entries
-
     t = Tables(spark, tables_dir)
-    run = new_run_dir(spark, "stream_manual_entries")
-    ledger = _ledger_table(spark, t, run)
+    run = f"{ledger_dir}/streams/stream_manual_entries" if ledger_dir else new_run_dir(spark, "stream_manual_entries")
+    ledger = _ledger_table(spark, t, ledger_dir or run)
     ingest_manual_entries(spark, stream_table(spark, tables_dir, "manual_entries"), ledger, run)
     return ledger.read()
 
@@ -556,7 +601,7 @@ def stream_manual_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ relational
 
 
-def export_ledger_relational(spark: SparkSession, tables_dir: str, url: str | None = None, table: str = "LEDGER") -> DataFrame:
+def export_ledger_relational(spark: SparkSession, tables_dir: str, url: str | None = None, table: str = "LEDGER", ledger_dir: str | None = None) -> DataFrame:
     """Export the ledger to a JDBC table with a unique key, skipping stored keys.
 
     Without ``url`` an in-memory Derby database private to this process is
@@ -566,7 +611,7 @@ def export_ledger_relational(spark: SparkSession, tables_dir: str, url: str | No
 
     if url is None:
         url = in_memory_derby_url()
-    ledger = Tables(spark, tables_dir).ledger
+    ledger = _ledger(spark, tables_dir, ledger_dir)
     export_ledger(spark, ledger, url, table)
     return read_ledger(spark, url, table)
 

@@ -8,11 +8,11 @@ body, so a call is planned like the DataFrame summary.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from brokerledger.operators.analytics import daily_activity, running_positions
+from brokerledger.operators.analytics import HOLDING_KEY, daily_activity, running_positions, summary_since
+from brokerledger.schema import OPTION_CODES, STOCK_CODES
 
 LEDGER_VIEW = "ledger"
 DAILY_VIEW = "daily_activity"
@@ -66,16 +66,12 @@ def register_summary_function(spark: SparkSession) -> None:
     spark.sql(SUMMARY_FUNCTION)
 
 
-def summary_since_calls(spark: SparkSession, pairs_view: str) -> DataFrame:
-    """summary_since applied to each (since, symbol) row of a registered view."""
-    return spark.sql(
-        f"SELECT f.* FROM {pairs_view} p, LATERAL summary_since(p.since, p.symbol) f"
-    )
-
+def summary_since_requests(ledger: DataFrame, requests: DataFrame) -> DataFrame:
+    """The summary that ``summary_since`` gives, for each (since, symbol) of ``requests`` at once.
 
-def summary_since_all(spark: SparkSession, since: dt.date) -> DataFrame:
-    """summary_since called once for every instrument of the ledger view."""
-    spark.sql(
-        f"SELECT DISTINCT DATE '{since.isoformat()}' AS since, instrument AS symbol FROM {LEDGER_VIEW}"
-    ).createOrReplaceTempView("summary_since_requests")
-    return summary_since_calls(spark, "summary_since_requests")
+    Requests meet the ledger on the instrument, so rows of other instruments
+    are never compared. Returns ``since`` and the function's columns.
+    """
+    wanted = requests.select(F.col("since").cast("date").alias("since"), F.col("symbol").alias("instrument")).distinct()
+    rows = ledger.where(F.col("trans_code").isin(*STOCK_CODES, *OPTION_CODES)).join(wanted, "instrument")
+    return summary_since(rows.where("activity_date >= since"), key=["since", *HOLDING_KEY])

@@ -72,9 +72,13 @@ def read_rendered_statements(spark: SparkSession, path: str) -> tuple[DataFrame,
     file_id is a hash of the file path, the account comes from the account
     folder and received_at from the file's time.
     """
-    texts = read_statement_texts(spark, f"{path}/account_id=*/*.csv")
-    files = texts.select(
-        "file_id",
+    texts = read_statement_texts(spark, path)
+    # Listing files as binary ones, without their content, reads none of them.
+    listed = spark.read.format("binaryFile").load(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_modification_time").alias("modified_at")
+    )
+    files = listed.select(
+        F.xxhash64("file_name").alias("file_id"),
         F.regexp_extract("file_name", r"account_id=(-?[0-9]+)", 1).cast("bigint").alias("account_id"),
         "file_name",
         F.lit(None).cast("date").alias("period_start"),

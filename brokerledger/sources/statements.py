@@ -133,12 +133,12 @@ def rows_as_records(rows: DataFrame) -> DataFrame:
     """
     extra = F.col("extra_fields")
     present = sum(F.col(c).isNotNull().cast("int") for c in STATEMENT_FIELDS)
-    n = present + F.coalesce(F.size(extra), F.lit(0))
+    n = present + F.coalesce(F.array_size(extra), F.lit(0))
     return rows.select(
         F.col("file_id").cast(T.LongType()).alias("file_id"),
         F.col("record_no").cast(T.IntegerType()).alias("record_no"),
         *STATEMENT_FIELDS,
-        F.when(F.size(extra) > 0, extra).alias("extra_fields"),
+        F.when(F.array_size(extra) > 0, extra).alias("extra_fields"),
         n.cast(T.IntegerType()).alias("n_fields"),
     )
 

@@ -1,8 +1,8 @@
 """Readers for the stored tables of a ledger installation.
 
 A tables folder holds one Parquet table per name: ``statement_files``,
-``statement_rows``, ``statement_texts``, ``ledger_entries`` and
-``manual_entries``. Every reader passes an explicit schema, so nothing is
+``statement_rows``, ``statement_texts``, ``ledger_entries``,
+``manual_entries`` and ``option_fills``. Every reader passes an explicit schema, so nothing is
 inferred and a column missing from a file reads as NULL rather than failing
 late in a job.
 """
@@ -58,6 +58,7 @@ SCHEMAS = {
     "statement_texts": STATEMENT_TEXTS_SCHEMA,
     "ledger_entries": LEDGER_SCHEMA,
     "manual_entries": MANUAL_ENTRIES_SCHEMA,
+    "option_fills": LEDGER_SCHEMA,
 }
 
 
@@ -65,23 +66,9 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over the session's cores when its scan has fewer partitions.
-
-    A table stored as a few large files with one row group each scans in a
-    few tasks, which would run all per-row parsing before the first shuffle
-    on a few cores. A table of many files already scans in parallel and is
-    returned as it is, with no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One stored table of ``tables_dir`` with its fixed schema, spread over the cores."""
-    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name)))
+    """One stored table of ``tables_dir`` with its fixed schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
 def _is_single_file(spark: SparkSession, path: str) -> bool:
@@ -134,3 +121,7 @@ class Tables:
     @property
     def manual(self) -> DataFrame:
         return read_table(self.spark, self.dir, "manual_entries")
+
+    @property
+    def fills(self) -> DataFrame:
+        return read_table(self.spark, self.dir, "option_fills")

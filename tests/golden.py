@@ -22,7 +22,7 @@ CUSIP: 000000AA1","CONV","100","",""
 "1/9/2023","1/9/2023","1/10/2023","PEACH","PEACH 2/17/2023 Call $1,250.00","BTO","1","$3.00","($300.00)"
 "1/9/2023","1/9/2023","1/10/2023","PEACH","PEACH 2/17/2023 Call $1,300.00","BTO","1","$2.00","($200.00)"
 "1/10/2023","1/10/2023","1/10/2023","ACME","Lending income","SLIP","","","$0.02"
-"1/13/2023","1/13/2023","1/13/2023","ACME","Expired ACME 1/13/2023 Put $90.00","OEXP","2S","",""
+"1/13/2023","1/13/2023","1/13/2023","ACME","Option Expiration for ACME 1/13/2023 Put $90.00","OEXP","2S","",""
 "1/17/2023","1/17/2023","1/17/2023","ACME","Dividend, 135 shares at 0.2","CDIV","","","$27.00"
 "1/20/2023","1/20/2023","1/20/2023","ACME","ACME 1/20/2023 Call $120.00","OASGN","1","",""
 "1/20/2023","1/20/2023","1/24/2023","ACME","Acme Corp
