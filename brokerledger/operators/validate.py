@@ -23,14 +23,19 @@ SHORT_RECORD = "short record"
 UNKNOWN_FILE = "unknown file"
 
 
+#: Fields that may be empty, and how their text is typed.
+NUMBERS = {"quantity": quantity_value, "price": price_value, "amount": amount_value}
+
+
 def _reason() -> F.Column:
+    """The first failed check, told from typed values beside the texts of numbers."""
     chain = F.when(F.col("n_fields") < 9, F.lit(SHORT_RECORD)).when(
         F.col("account_id").isNull(), F.lit(UNKNOWN_FILE)
     )
     for c in DATE_FIELDS:
-        chain = chain.when(date_value(c).isNull(), F.lit(f"bad {c}"))
-    for c, value in (("quantity", quantity_value), ("price", price_value), ("amount", amount_value)):
-        chain = chain.when((F.col(c) != "") & value(c).isNull(), F.lit(f"bad {c}"))
+        chain = chain.when(F.col(c).isNull(), F.lit(f"bad {c}"))
+    for c in NUMBERS:
+        chain = chain.when((F.col(f"_{c}_text") != "") & F.col(c).isNull(), F.lit(f"bad {c}"))
     return chain
 
 
@@ -42,22 +47,32 @@ def check_records(records: DataFrame, files: DataFrame) -> DataFrame:
     ``file_id, record_no, account_id, received_at, reject_reason`` and the
     typed ledger columns (``source`` is 'Report').
     """
-    joined = records.join(
-        files.select("file_id", "account_id", "received_at"), "file_id", "left"
-    )
-    return joined.select(
+    # The register grows with the records, so it is merged rather than broadcast.
+    # The shuffle by file also spreads the typing below over all tasks, however
+    # few files the records were stored in.
+    register = files.select("file_id", "account_id", "received_at").hint("merge")
+    joined = records.join(register, "file_id", "left")
+    # Values are typed once, in a step of their own; the reason reads them.
+    typed = joined.select(
         "file_id",
         "record_no",
         "account_id",
         "received_at",
-        _reason().alias("reject_reason"),
+        "n_fields",
         *[date_value(c).alias(c) for c in DATE_FIELDS],
         "instrument",
         description_value("description").alias("description"),
         "trans_code",
-        quantity_value("quantity").alias("quantity"),
-        price_value("price").alias("price"),
-        amount_value("amount").alias("amount"),
+        *[value(c).alias(c) for c, value in NUMBERS.items()],
+        *[F.col(c).alias(f"_{c}_text") for c in NUMBERS],
+    )
+    return typed.select(
+        "file_id",
+        "record_no",
+        "account_id",
+        "received_at",
+        _reason().alias("reject_reason"),
+        *[c for c in LEDGER_COLUMNS if c not in ("account_id", "source")],
         F.lit(SOURCE_REPORT).alias("source"),
     )
 
