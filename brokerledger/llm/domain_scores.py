@@ -18,10 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerledger.llm.byte_text import Texts, annotate, per_text, slices
-from brokerledger.llm.labelled import labelled_texts
-
-#: Target documents to learn from, about so many.
-TARGET_DOCUMENTS = 10_000
+from brokerledger.llm.labelled import texts_labelled_good
 
 #: Weight of the shorter context's prediction, in counts.
 BACKOFF = 4.0
@@ -89,10 +86,9 @@ def fit(target: tuple[np.ndarray, np.ndarray], background: tuple[np.ndarray, np.
     return LanguageModels(row, _losses(*target, row, contexts), _losses(*background, row, contexts))
 
 
-def train(documents: DataFrame, labels: DataFrame, target_documents: int = TARGET_DOCUMENTS) -> LanguageModels:
-    """The target is a bounded sample of documents labelled good; the background is every document."""
-    good = labels.where(F.col("quality") == 1)
-    return fit(trigram_counts(labelled_texts(documents, good, "quality", target_documents)), trigram_counts(documents))
+def train(documents: DataFrame, labels: DataFrame) -> LanguageModels:
+    """The target is every document labelled good, but for those held out; the background is every document."""
+    return fit(trigram_counts(texts_labelled_good(documents, labels)), trigram_counts(documents))
 
 
 def score(documents: DataFrame, models: LanguageModels, keep: list[str] | None = None, text: str = "text") -> DataFrame:

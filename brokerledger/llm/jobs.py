@@ -18,14 +18,11 @@ from brokerledger.llm import (
     quality_rules,
     toxic_spans,
 )
-from brokerledger.llm.labelled import held_out, labelled_texts
+from brokerledger.llm.labelled import held_out, texts_labelled_good
 
 #: The model file that encodes the corpus, in the folder TOKENIZER_DIR.
 PIECE_MODEL = "piece_bpe_32k.model"
 
-#: Trusted documents that the n-gram rule learns from, about so many.
-TRUSTED_DOCUMENTS = 10_000
-
 QUERY_EVERY = 100
 
 
@@ -58,9 +55,8 @@ def search_embeddings(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
 def apply_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule counts and a verdict for every document."""
     documents = read(spark, tables_dir, "documents").select("doc_id", "text")
-    good = read(spark, tables_dir, "labels").where(F.col("quality") == 1)
-    trusted = quality_rules.ngram_counts(labelled_texts(documents, good, "quality", TRUSTED_DOCUMENTS))
-    ratios = quality_rules.log_ratios(trusted, quality_rules.ngram_counts(documents))
+    trusted = texts_labelled_good(documents, read(spark, tables_dir, "labels"))
+    ratios = quality_rules.log_ratios(quality_rules.ngram_counts(trusted), quality_rules.ngram_counts(documents))
     return quality_rules.apply_rules(documents, ratios, keep=["doc_id"])
 
 

@@ -38,3 +38,13 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, per_clas
     """
     chosen = sample_by_class(labels.select("doc_id", F.col(label).alias("label")), "label", per_class)
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def texts_labelled_good(documents: DataFrame, labels: DataFrame, label: str = "quality") -> DataFrame:
+    """doc_id and text of every document whose ``label`` is 1, but for those held out.
+
+    Nothing is sampled, so what is counted here grows with the corpus. Spark
+    broadcasts the ids where their size allows and shuffles both sides beyond.
+    """
+    good = labels.where((F.col(label) == 1) & ~held_out()).select("doc_id")
+    return documents.select("doc_id", "text").join(good, "doc_id", "left_semi")
