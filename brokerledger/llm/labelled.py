@@ -43,8 +43,9 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, per_clas
 def texts_labelled_good(documents: DataFrame, labels: DataFrame, label: str = "quality") -> DataFrame:
     """doc_id and text of every document whose ``label`` is 1, but for those held out.
 
-    Nothing is sampled, so what is counted here grows with the corpus. Spark
-    broadcasts the ids where their size allows and shuffles both sides beyond.
+    Nothing is sampled. The ids grow with the corpus, so they are never
+    broadcast: both sides are shuffled once, and each task keeps its share of
+    the ids in a hash table, so that no texts are sorted.
     """
-    good = labels.where((F.col(label) == 1) & ~held_out()).select("doc_id")
+    good = labels.where((F.col(label) == 1) & ~held_out()).select("doc_id").hint("shuffle_hash")
     return documents.select("doc_id", "text").join(good, "doc_id", "left_semi")
