@@ -143,15 +143,12 @@ def check_ledger(ledger: DataFrame) -> None:
         raise ValueError("ledger breaks its constraints; see violations()")
 
 
-def repair(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Keep one row per key; return (repaired ledger, removed rows).
+def repair(ledger: DataFrame) -> DataFrame:
+    """The ledger rows with ``removed``, false for the one row of each key to keep.
 
     The kept row is the one with the smallest non-key values, so a rerun keeps
     the same row.
     """
     rest = [c for c in LEDGER_COLUMNS if c not in KEY]
     w = Window.partitionBy(*KEY).orderBy(*[F.col(c).asc_nulls_first() for c in rest])
-    ranked = ledger.select(*LEDGER_COLUMNS, F.row_number().over(w).alias("_rank"))
-    kept = ranked.where(F.col("_rank") == 1).drop("_rank")
-    removed = ranked.where(F.col("_rank") > 1).drop("_rank")
-    return kept, removed
+    return ledger.select(*LEDGER_COLUMNS, (F.row_number().over(w) > 1).alias("removed"))

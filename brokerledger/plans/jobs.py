@@ -45,7 +45,7 @@ from brokerledger.schema import DATE_FIELDS, LEDGER_COLUMNS, PRICE_TYPE, AMOUNT_
 from brokerledger.sources.render import read_rendered_statements, write_statement_files
 from brokerledger.sources.statements import parse_records, ragged_records, rows_as_records, unreadable_files as _unreadable
 from brokerledger.sources.tables import Tables, stream_table
-from brokerledger.streaming.ingest import MaintainedTable, ingest_manual_entries, ingest_statements
+from brokerledger.streaming.ingest import MaintainedTable, ingest_manual_entries, ingest_statements, running_position_tables
 
 ALL_TIME = dt.date(2000, 1, 1)
 CASH_SINCE = dt.date(2022, 8, 19)
@@ -413,11 +413,13 @@ def incremental_running_positions(spark: SparkSession, tables_dir: str) -> DataF
     """Running positions of the stored ledger, then restated for one statement load."""
     t = Tables(spark, tables_dir)
     run = new_run_dir(spark, "incremental_running_positions")
-    table = MaintainedTable(spark, f"{run}/running_positions", A.POSITION_KEY, A.running_positions, I.positions_delta)
-    table.start(t.ledger)
+    tables = running_position_tables(spark, f"{run}/running_positions")
+    for table in tables:
+        table.start(t.ledger)
     result = _load(spark, _batch(t), _ledger_table(spark, t, run), f"{run}/load", "statements")
-    table.apply(0, result.added, result.ledger.read())
-    return table.read()
+    for table in tables:
+        table.apply(0, result.added, result.ledger.read())
+    return tables[-1].read()
 
 
 def restated_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -465,9 +467,10 @@ def ledger_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger with one row per key; removed rows go to a side table."""
     t = Tables(spark, tables_dir)
     run = new_run_dir(spark, "ledger_repair")
-    kept, removed = L.repair(t.ledger)
-    write_table(removed, f"{run}/removed")
-    return write_table(kept, f"{run}/ledger")
+    # Both tables are cut from one written result, so the ledger is sorted by key only once.
+    judged = write_table(L.repair(t.ledger), f"{run}/judged")
+    write_table(judged.where("removed").drop("removed"), f"{run}/removed")
+    return write_table(judged.where("NOT removed").drop("removed"), f"{run}/ledger")
 
 
 def statement_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -506,7 +509,7 @@ def _stream_load(spark: SparkSession, tables_dir: str, job: str, ledger_dir: str
     t = Tables(spark, tables_dir)
     run = f"{ledger_dir}/streams/{job}" if ledger_dir else new_run_dir(spark, job)
     ledger = _ledger_table(spark, t, ledger_dir or run)
-    maintained = [maintained_fn(f"{run}/report")] if maintained_fn else []
+    maintained = maintained_fn(f"{run}/report") if maintained_fn else []
     source = stream_table(spark, tables_dir, "statement_rows" if kind == "rows" else "statement_texts")
     ingest_statements(spark, source, t.files, ledger, run, kind=kind, maintained=maintained, name=job)
     return ledger, maintained
@@ -525,7 +528,7 @@ def stream_statement_texts_ingest(spark: SparkSession, tables_dir: str, ledger_d
 
 
 def _maintained(spark: SparkSession, key, initial, delta, sums=None, latest=None):
-    return lambda folder: MaintainedTable(spark, folder, key, initial, delta, sums, latest)
+    return lambda folder: [MaintainedTable(spark, folder, key, initial, delta, sums, latest)]
 
 
 def stream_daily_activity(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
@@ -542,14 +545,14 @@ def stream_daily_activity(spark: SparkSession, tables_dir: str, ledger_dir: str
 
 def stream_running_positions(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Running positions kept current while statement rows stream into the ledger."""
-    _, (table,) = _stream_load(
+    _, (_, positions) = _stream_load(
         spark,
         tables_dir,
         "stream_running_positions",
         ledger_dir,
-        maintained_fn=_maintained(spark, A.POSITION_KEY, A.running_positions, I.positions_delta),
+        maintained_fn=lambda folder: running_position_tables(spark, folder),
     )
-    return table.read()
+    return positions.read()
 
 
 def stream_current_positions(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:

@@ -77,6 +77,6 @@ def test_violations_and_repair(spark):
     ledger = _ledger(spark, [a, b, a])
     (v,) = L.violations(ledger).collect()
     assert v.violation == "duplicate_key" and v.n_rows == 3
-    kept, removed = L.repair(ledger)
-    assert kept.count() == 1 and removed.count() == 2
-    assert kept.first().process_date == D
+    repaired = L.repair(ledger)
+    (kept,) = repaired.where("NOT removed").collect()
+    assert kept.process_date == D and repaired.where("removed").count() == 2
