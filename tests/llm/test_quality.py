@@ -9,9 +9,10 @@ from collections import Counter
 import numpy as np
 import pytest
 from made_texts import ODD_TEXTS, odd_documents, same_for_equal_texts, text, words
+from pyspark.sql import functions as F
 
 from brokerledger.llm import quality_model, quality_rules
-from brokerledger.llm.labelled import held_out, sample_by_class
+from brokerledger.llm.labelled import held_out, sample_by_class, texts_labelled_good
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -124,3 +125,12 @@ def test_samples_leave_out_held_out_rows_and_unknown_labels(spark):
     assert everything.where(held_out()).count() == 0
     assert everything.count() == df.where(~held_out()).where("label IS NOT NULL").count()
     assert sample_by_class(df, "label", 100).count() < 300
+
+
+def test_every_document_labelled_good_is_trusted_once(spark):
+    documents = spark.range(2000).selectExpr("id AS doc_id", "CAST(id AS string) AS text", "1 AS quality")
+    labels = spark.range(3000).selectExpr("id AS doc_id", "CAST(CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN 0 END AS int) AS quality")
+    found = texts_labelled_good(documents, labels.union(labels.limit(50)))
+    expected = documents.where((F.col("doc_id") % 3 == 0) & ~held_out())
+    assert sorted(r.doc_id for r in found.collect()) == sorted(r.doc_id for r in expected.collect())
+    assert texts_labelled_good(documents, labels.limit(0)).count() == 0
