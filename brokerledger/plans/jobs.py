@@ -358,7 +358,7 @@ def skipped_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_summary_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, _, batch, result = _run_load(spark, tables_dir, "load_summary_by_file")
-    return load_summary(batch, result.journal)
+    return load_summary(batch.files, result)
 
 
 def load_arrivals_since(

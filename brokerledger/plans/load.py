@@ -130,20 +130,19 @@ def load_statements(
     return LoadResult(j, quarantine, skipped, unreadable, added, ledger)
 
 
-def load_summary(batch: StatementBatch, journal_df: DataFrame) -> DataFrame:
-    """Per registered file: records read, added, skipped and rejected, and readability."""
-    counts = journal_df.groupBy("file_id").agg(
+def load_summary(files: DataFrame, result: LoadResult) -> DataFrame:
+    """Per registered file: records read, added, skipped and rejected, and readability.
+
+    All of it comes from what the load has written; no statement is parsed again.
+    """
+    counts = result.journal.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count(F.when(F.col("status") == ADDED, 1)).alias("n_added"),
         F.count(F.when(F.col("status") == SKIPPED, 1)).alias("n_skipped"),
         F.count(F.when(F.col("status") == REJECTED, 1)).alias("n_rejected"),
     )
-    out = batch.files.select("file_id", "account_id").join(counts, "file_id", "left")
-    if batch.texts is not None:
-        bad = unreadable_files(batch.texts).select("file_id", F.lit(False).alias("_readable"))
-        out = out.join(bad, "file_id", "left")
-    else:
-        out = out.withColumn("_readable", F.lit(None).cast(T.BooleanType()))
+    bad = result.unreadable.select("file_id", F.lit(False).alias("_readable")).distinct()
+    out = files.select("file_id", "account_id").join(counts, "file_id", "left").join(bad, "file_id", "left")
     zero = F.lit(0).cast(T.LongType())
     return out.select(
         "file_id",

@@ -39,12 +39,9 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/brokerledger/{job}/{uuid.uuid4().hex}"
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
