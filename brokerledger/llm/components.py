@@ -9,7 +9,7 @@ gathers a node's neighbours in one place, so a node may have any number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from brokerledger.plans.store import new_run_dir, write_table
@@ -27,6 +27,11 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.unionByName(least.select("u", F.col("least").alias("v"))).distinct()
 
 
+def _summary(links: DataFrame) -> Row:
+    """The number of links and a checksum that any number of them leaves in range."""
+    return links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+
+
 def connected_components(links: DataFrame, left: str = "u", right: str = "v") -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for every node that has a link.
 
@@ -40,7 +45,7 @@ def connected_components(links: DataFrame, left: str = "u", right: str = "v") ->
     current = write_table(links.select(*ends).where("u <> v").distinct(), f"{folder}/0")
     before, turn = None, 0
     while True:
-        state = current.agg(F.count("*"), F.sum(F.pmod(F.xxhash64("u", "v"), F.lit(1 << 40)))).first()
+        state = _summary(current)
         if state[0] == 0 or state == before:
             break
         before, turn = state, turn + 1

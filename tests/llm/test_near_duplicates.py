@@ -9,6 +9,7 @@ import numpy as np
 import xxhash
 from made_texts import ODD_TEXTS, odd_documents, text, words
 
+from brokerledger.llm import components
 from brokerledger.llm import near_duplicates as nd
 from brokerledger.llm.components import connected_components
 
@@ -100,6 +101,13 @@ def test_components_of_random_graphs(spark):
     assert connected_components(df.limit(0)).collect() == []
 
 
+def test_the_checksum_of_many_links_stays_in_range(spark):
+    df = spark.range(20_000_000).selectExpr("id + 1 AS u", "0L AS v")
+    state = components._summary(df)
+    assert state[0] == 20_000_000
+    assert state != components._summary(df.selectExpr("u", "IF(u = 7, 1L, v) AS v"))
+
+
 def test_odd_rows_and_empty_tables(spark):
     df = odd_documents(spark, "fingerprint")
     rows = nd.near_duplicates(df).collect()
