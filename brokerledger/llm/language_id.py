@@ -29,6 +29,10 @@ PER_LANGUAGE = 600
 ORDER = 3
 UNDETERMINED = "und"
 
+#: A text is in none of the languages if each letter takes so many times the
+#: bits that it would take if all symbols were equally likely.
+STRANGE = 2.0
+
 
 @dataclass
 class ContextTrees:
@@ -48,6 +52,11 @@ class ContextTrees:
     def size(self) -> int:
         return self.bits.shape[1]
 
+    @property
+    def most_bits(self) -> float:
+        """The code length per letter up to which a text can be in one of the languages."""
+        return STRANGE * float(np.log2(self.size))
+
 
 def _lower(column: pa.Array) -> Texts:
     return Texts(pc.utf8_lower(column))
@@ -117,30 +126,37 @@ def train(documents: DataFrame, per_language: int = PER_LANGUAGE) -> ContextTree
 def identify(
     documents: DataFrame, trees: ContextTrees, keep: list[str] | None = None, text: str = "text"
 ) -> DataFrame:
-    """``documents`` with ``lang_pred`` and ``score``, the language's share of belief from 0 to 1.
+    """``documents`` with ``lang_pred``, ``score`` and ``letter_bits``.
+
+    ``score`` is the language's share of belief from 0 to 1, ``letter_bits``
+    the text's code length in that language per byte of its letters. Other
+    scripts, random letters and a few letters among signs make it long.
 
-    A text that is NULL or has no letter is ``und`` with score 0, as is every
-    text where no language was learnt. Ties go to the first language by name.
+    A text that is NULL or has no letter is ``und`` with score 0 and no
+    ``letter_bits``. Where no language was learnt every text is ``und`` with
+    score 0, and ``letter_bits`` is 0 for those with letters. Ties go to the first language by name.
     Columns named like the results are replaced.
     """
 
     def compute(texts: Texts) -> dict[str, np.ndarray | pa.Array]:
         n = len(texts)
         if not trees.languages:
-            return {"lang_pred": pa.array([UNDETERMINED] * n), "score": np.zeros(n)}
+            return {"lang_pred": pa.array([UNDETERMINED] * n), "score": np.zeros(n), "letter_bits": np.zeros(n)}
         symbols, context = _contexts(texts, trees.symbol, trees.size)
         cell = trees.row[context] * trees.size + symbols
         flat = trees.bits.reshape(-1, len(trees.languages))
         bits = np.column_stack([per_text(flat[:, k][cell].astype(np.float64), texts.offsets) for k in range(len(trees.languages))])
         best = bits.argmin(axis=1)
         belief = 1 / np.exp2(np.minimum(0, bits.min(axis=1, keepdims=True) - bits)).sum(axis=1)
-        return {"lang_pred": pa.array([trees.languages[b] for b in best]), "score": belief}
+        letter_bits = bits.min(axis=1) / np.maximum(1, per_text(symbols > 0, texts.offsets))
+        return {"lang_pred": pa.array([trees.languages[b] for b in best]), "score": belief, "letter_bits": letter_bits}
 
     lowered = documents.withColumn("__lower", F.lower(text)).withColumn("__letter", F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
-    kept = [c for c in (documents.columns if keep is None else keep) if c not in ("lang_pred", "score")]
-    found = annotate(lowered, compute, "lang_pred string, score double", [*kept, "__letter"], "__lower")
+    kept = [c for c in (documents.columns if keep is None else keep) if c not in ("lang_pred", "score", "letter_bits")]
+    found = annotate(lowered, compute, "lang_pred string, score double, letter_bits double", [*kept, "__letter"], "__lower")
     return found.select(
         *kept,
         F.when(F.col("__letter"), F.col("lang_pred")).otherwise(UNDETERMINED).alias("lang_pred"),
         F.when(F.col("__letter"), F.col("score")).otherwise(0.0).alias("score"),
+        F.when(F.col("__letter"), F.col("letter_bits")).alias("letter_bits"),
     )

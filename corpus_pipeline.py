@@ -32,9 +32,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents written in some language; those without a letter go."""
+    """Documents that read like one of the languages learnt; where none was, all that have a letter."""
     trees = language_id.train(docs)
-    accept = F.col("lang_pred") != language_id.UNDETERMINED
+    accept = F.col("letter_bits") <= trees.most_bits
     return _kept(docs, lambda d: language_id.identify(d, trees, text="own_text"), accept)
 
 

@@ -6,8 +6,10 @@ import random
 
 import pytest
 from made_texts import ODD_TEXTS, text, words
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from brokerledger.llm.labelled import held_out
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, score string"
 
@@ -49,6 +51,21 @@ def test_stages_drop_what_they_should(spark, folder):
     assert not ids["near duplicates"] & {1000 + i for i in range(1, 50) if i % 5}
 
 
+def test_language_stage_drops_what_reads_like_no_language(spark, folder):
+    # Invented: a script never learnt, random letters, and one letter among signs.
+    odd = [(1, "это невыученный язык другими буквами"), (2, "zqxv wqzzx vxqkw qqzvx"), (3, "#*$%&|<> 12345 a 67890 #*$%&|<>" * 9)]
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id < 900")
+    rows = spark.createDataFrame([(-i, t, None, None, None) for i, t in odd], DOCUMENTS)
+    kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(rows), folder)
+    assert {r.doc_id for r in kept.collect()} == set(range(900))
+
+
+def test_language_stage_keeps_texts_with_letters_where_no_language_is_known(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("lang", F.when(held_out(), F.col("lang")))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder)
+    assert kept.count() == docs.where(F.col("text").rlike(r"\p{L}")).count() > 900
+
+
 def test_result_packs_every_document_left(spark, folder):
     rows = corpus_pipeline.run(spark, folder).collect()
     assert {r.doc_id for r in rows} >= {i for i in range(900) if i % 5}
