@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 
 from brokerledger.llm.byte_text import IS_LETTER, LOWER, SpanHasher, Texts, annotate, mix, owners, per_text
 from brokerledger.llm.labelled import labelled_texts
+from brokerledger.llm.near_duplicates import MAX_BITS, fingerprint
 
 #: Labelled documents to learn from, at most about so many of each label.
 PER_CLASS = 1_500
@@ -30,8 +31,8 @@ PER_CLASS = 1_500
 #: Lengths in bytes of the word beginnings that serve as features.
 BEGINNINGS = (4, 5, 6, 7)
 
-#: What a word or beginning must reach to label tokens: distinct places in
-#: toxic documents, and the share of toxic documents among those that hold it.
+#: What a word or beginning must reach to label tokens: toxic documents that
+#: hold it, near copies counted once, and their share among all that hold it.
 MIN_PLACES = 6
 MIN_PRECISION = 0.85
 
@@ -113,24 +114,33 @@ def _look_up(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
     return np.where(known[at] == keys, at, len(known))
 
 
-def toxic_features(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
+def originals(texts: list[str], toxic: np.ndarray) -> np.ndarray:
+    """For each text the first one with the same label that it is a near copy of, or itself."""
+    bits = np.array([fingerprint(t) for t in texts], dtype=np.uint64)
+    original = np.full(len(bits), -1)
+    for i in range(len(bits)):
+        if original[i] < 0:
+            near = np.bitwise_count(bits ^ bits[i]) <= MAX_BITS
+            original[near & (original < 0) & (toxic == toxic[i])] = i
+    return original
+
+
+def toxic_features(tokens: Tokens, toxic: np.ndarray, original: np.ndarray) -> np.ndarray:
     """Hashes of the words and beginnings that mark toxic documents.
 
-    A feature counts once for each distinct word before it, so that copies of
-    one document are one place and not many.
+    A feature counts once for each document that holds it, whatever stands
+    around it; near copies, told by ``original``, are one document.
     """
     text = owners(tokens.first)
-    before = np.zeros_like(tokens.word)
-    before[1:] = np.where(text[1:] == text[:-1], tokens.word[:-1], np.uint64(0))
     width = tokens.features.shape[1]
     _, once = np.unique(text * (len(tokens.features) + 1) + tokens.kind, return_index=True)
     feature = tokens.features[tokens.kind[once]].reshape(-1)
-    place, of = np.repeat(before[once], width), np.repeat(text[once], width)
+    of = np.repeat(original[text[once]], width)
     # Of marks that explain the same, a whole word comes first, then the longest beginning.
     exact = np.tile(np.array([max(BEGINNINGS) + 1, *BEGINNINGS]) / 100, len(once))
     used = feature != 0
-    feature, place, of, exact = feature[used], place[used], of[used], exact[used]
-    _, one = np.unique(mix(feature) ^ place, return_index=True)
+    feature, of, exact = feature[used], of[used], exact[used]
+    _, one = np.unique(mix(feature) ^ of.astype(np.uint64), return_index=True)
     names, example, at = np.unique(feature[one], return_index=True, return_inverse=True)
     bad = toxic[of[one]]
     hits, misses = np.bincount(at, bad, len(names)), np.bincount(at, ~bad, len(names))
@@ -174,12 +184,12 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -60, 60)))
 
 
-def fit(tokens: Tokens, toxic: np.ndarray) -> TagModel:
+def fit(tokens: Tokens, toxic: np.ndarray, original: np.ndarray) -> TagModel:
     """Train on windows around labelled tokens and as many windows elsewhere.
 
     Without a feature that marks toxic documents nothing is ever tagged.
     """
-    marks = toxic_features(tokens, toxic)
+    marks = toxic_features(tokens, toxic, original)
     text = owners(tokens.first)
     tagged = (_look_up(tokens.features, marks) < len(marks)).any(axis=1)[tokens.kind] if len(marks) else np.zeros(len(text), dtype=bool)
     if not tagged.any():
@@ -254,7 +264,8 @@ def train(documents: DataFrame, labels: DataFrame, label: str = "toxic", per_cla
     rows = labelled_texts(documents, labels, label, per_class).toPandas().sort_values(["doc_id", "label", "text"])
     if rows.empty:
         return NO_MODEL
-    return fit(Tokens.of(Texts(pa.array(rows["text"], type=pa.string()))), rows["label"].to_numpy() == 1)
+    toxic = rows["label"].to_numpy() == 1
+    return fit(Tokens.of(Texts(pa.array(rows["text"], type=pa.string()))), toxic, originals(rows["text"].tolist(), toxic))
 
 
 def toxic_chance(tokens: Tokens, model: TagModel) -> np.ndarray:

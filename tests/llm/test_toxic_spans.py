@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from made_texts import odd_documents, same_for_equal_texts, text, words
+from pyspark.sql import functions as F
 
 from brokerledger.llm import toxic_spans
 from brokerledger.llm.byte_text import Texts
@@ -68,6 +69,21 @@ def test_held_out_documents_and_spans(judged):
     assert len(offending) > 0.9 * len(found) > 0
 
 
+def test_an_insult_in_a_fixed_phrase_is_learnt_and_a_copied_word_is_not(spark):
+    r, known = random.Random(4), words(9, 300)
+    copied = text(r, known, 40)
+    docs = []
+    for i in range(900):
+        t = f"{text(r, known, 20)} you {INSULTS[0]} {text(r, known, 20)}" if i % 3 == 0 else text(r, known, 40)
+        docs.append((i, t, int(i % 3 == 0)))
+    docs += [(1000 + i, f"{copied} plimsor {known[i]}", 1) for i in range(3)] + [(2000 + i, f"{copied} plimsor", 1) for i in range(30)]
+    df = spark.createDataFrame(docs, "doc_id long, text string, toxic int")
+    model = toxic_spans.train(df, df)
+    rows = toxic_spans.find_toxic(df.where(held_out() & (F.col("doc_id") < 1000)), model).collect()
+    assert np.mean([r.predicted == r.toxic for r in rows]) > 0.98
+    assert toxic_spans.find_toxic(spark.createDataFrame([("a plimsor",)], "text string"), model).first().spans == []
+
+
 def test_spans_count_characters(spark, judged):
     model = toxic_spans.train(*judged)
     row = toxic_spans.find_toxic(spark.createDataFrame([("Ünï 日本 😀 Zorgle, é",)], "text string"), model).first()
