@@ -64,16 +64,18 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * votes > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, text: str = "text") -> DataFrame:
-    """doc_id and ``bits``, the fingerprint as a signed 64-bit number."""
+def fingerprints(
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, text: str = "text", doc_id: str = "doc_id"
+) -> DataFrame:
+    """``doc_id`` and ``bits``, the fingerprint as a signed 64-bit number."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64))], names=["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64))], names=[doc_id, "bits"])
 
-    source = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text)
-    return source.mapInArrow(run, "doc_id long, bits long")
+    source = documents.select(F.col(doc_id).cast("long").alias(doc_id), text)
+    return source.mapInArrow(run, f"`{doc_id}` long, bits long")
 
 
 @lru_cache(maxsize=1)
@@ -213,6 +215,17 @@ def links(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return met.distinct()
 
 
+def _least_of_groups(marked: DataFrame, value: str, max_bits: int, folder: str) -> DataFrame:
+    """``bits`` of each fingerprint in ``marked`` and ``least``, the smallest ``value`` in its group."""
+    nodes = write_table(marked.groupBy("bits").agg(F.min(value).alias("least")), f"{folder}/nodes")
+    parts = connected_components(links(nodes, max_bits))
+    joined = nodes.join(parts.withColumnRenamed("node", "bits"), "bits", "left").withColumn(
+        "component", F.coalesce("component", "bits")
+    )
+    least = joined.groupBy("component").agg(F.min("least").alias("least"))
+    return joined.drop("least").join(least, "component").select("bits", "least")
+
+
 def near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, text: str = "text"
 ) -> DataFrame:
@@ -220,26 +233,29 @@ def near_duplicates(
 
     Documents are linked where their fingerprints differ in at most
     ``max_bits`` bits; ``component_id`` is the smallest doc_id that a chain of
-    links reaches, itself included. Texts that are NULL or have no word share
+    links reaches, itself included, and NULL if they all lack one. Texts that are NULL or have no word share
     the fingerprint zero and are linked like any other. Rows that repeat a
     doc_id come out as often as they went in. Other columns are not returned.
     """
     folder = new_run_dir(documents.sparkSession, "near_duplicates")
     marked = write_table(fingerprints(documents, shingle_words, text), f"{folder}/fingerprints")
-    nodes = write_table(marked.groupBy("bits").agg(F.min("doc_id").alias("least")), f"{folder}/nodes")
-    parts = connected_components(links(nodes, max_bits))
-    joined = nodes.join(parts.withColumnRenamed("node", "bits"), "bits", "left").withColumn(
-        "component", F.coalesce("component", "bits")
-    )
-    least = joined.groupBy("component").agg(F.min("least").alias("component_id"))
-    known = joined.join(least, "component").select("bits", "component_id")
+    known = _least_of_groups(marked, "doc_id", max_bits, folder).withColumnRenamed("least", "component_id")
     return marked.join(known, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def keep_one(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The document with the smallest doc_id of each group of near duplicates, with all its columns."""
-    found = near_duplicates(documents, shingle_words, max_bits)
-    first = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return documents.join(first, "doc_id", "left_semi")
+    """One row of each group of near duplicates, that with the smallest doc_id, with all its columns.
+
+    A row without a doc_id is kept only if its whole group has none. Of rows
+    that repeat a doc_id in one group a single one stays. The rows are written
+    with a number each, so that both reads of them agree on it.
+    """
+    folder = new_run_dir(documents.sparkSession, "near_duplicates")
+    rows = write_table(documents.withColumn("__row", F.monotonically_increasing_id()), f"{folder}/rows")
+    marked = write_table(fingerprints(rows, shingle_words, doc_id="__row"), f"{folder}/fingerprints")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row").alias("place")
+    placed = marked.join(rows.select("doc_id", "__row"), "__row").select("bits", place)
+    first = _least_of_groups(placed, "place", max_bits, folder).select("least.__row").distinct()
+    return rows.join(first, "__row", "left_semi").select(*documents.columns)

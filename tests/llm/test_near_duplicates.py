@@ -115,6 +115,15 @@ def test_odd_rows_and_empty_tables(spark):
     assert {r.component_id for r in rows if r.fingerprint == "0" * 16} == {0}
     kept = nd.keep_one(df)
     assert kept.columns == df.columns
-    assert {r.doc_id for r in kept.collect()} == {r.component_id for r in rows if r.component_id is not None}
+    ids = [r.doc_id for r in kept.collect()]
+    assert len(ids) == len(set(ids)) and set(ids) == {r.component_id for r in rows}
     assert nd.near_duplicates(df.limit(0)).collect() == []
     assert nd.keep_one(df.limit(0)).collect() == []
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    r, known = random.Random(3), words(3, 500)
+    a, b, c, d = (text(r, known, 60) for _ in range(4))
+    made = [(None, a), (None, b), (None, b), (7, c), (7, c), (7, d), (None, d), (9, d)]
+    kept = nd.keep_one(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert sorted(map(str, kept)) == sorted(f"Row(doc_id={i}, text={t!r})" for i, t in [(None, a), (None, b), (7, c), (7, d)])
