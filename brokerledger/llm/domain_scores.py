@@ -1,108 +1,157 @@
 """Language-model scoring by cross-entropy difference.
 
-Two byte trigram models share one vocabulary, the 256 byte values, one
-smoothing and one set of contexts: a target model counted from documents one
-wants more of, and a background model counted from the whole corpus. A
-document's score is the mean over its bytes of the target model's loss less
-the background model's; the lower, the more it reads like the target.
+Two models over words and pairs of adjacent words share one vocabulary, taken
+from the whole corpus: a target model counted from documents one wants more
+of, and a background model counted from every document. A document's score is
+the mean over its n-grams of the target model's loss less the background
+model's; the lower, the more it reads like the target.
+
+The vocabulary grows with the corpus, so the counts stay a table and are
+joined with the n-grams of the documents. Only n-grams that each make up a
+fixed share of the corpus, and so are few, are looked up in memory; that also
+leaves no key in the join that many documents share. N-grams that occur once
+in the corpus tell nothing about other documents and are one entry together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brokerledger.llm.byte_text import Texts, annotate, per_text, slices
+from brokerledger.llm.byte_text import Texts, annotate, mix, slices
 from brokerledger.llm.labelled import texts_labelled_good
+from brokerledger.llm.measures import Words
+from brokerledger.plans.store import new_run_dir, write_table
 
-#: Weight of the shorter context's prediction, in counts.
-BACKOFF = 4.0
+#: N-grams that make up more than one in so many of the corpus are looked up in memory.
+COMMON = 1 << 18
 
-FIELDS = "n_tokens long, target_loss double, background_loss double, score double"
+#: More text at once leaves fewer partial counts to add up.
+COUNT_SLICE_BYTES = 8 << 20
 
 
-def _trigrams(texts: Texts) -> np.ndarray:
-    """Each byte with the two before it, as a number under 2^24; line feeds stand before a text."""
-    data = texts.data.astype(np.int64)
-    return (texts.previous(data, 2, 0x0A) << 16) | (texts.previous(data, 1, 0x0A) << 8) | data
+def _grams(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words and word pairs, the text each is in, and the number of words of each text."""
+    words = Words.of(texts)
+    pair = np.flatnonzero(words.text[:-1] == words.text[1:])
+    pairs = mix(mix(words.hash[pair]) + words.hash[pair + 1])
+    grams = np.concatenate([words.hash, pairs]).view(np.int64)
+    return grams, np.concatenate([words.text, words.text[pair]]), np.bincount(words.text, minlength=len(texts))
 
 
-def trigram_counts(documents: DataFrame, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
-    """All byte trigrams of the documents (at most 2^24) and their counts.
-
-    Every task adds up its own share before the shuffle.
-    """
+def gram_counts(documents: DataFrame, text: str = "text") -> DataFrame:
+    """``gram`` and ``n``, how often it occurs in a part of the documents; the counts of all parts add up."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << 24, dtype=np.int64)
         for batch in batches:
             column = batch.column(0)
-            for lo, hi in slices(column) if batch.num_rows else ():
-                np.add.at(total, _trigrams(Texts(column.slice(lo, hi - lo))), 1)
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["gram", "n"])
+            for lo, hi in slices(column, COUNT_SLICE_BYTES) if batch.num_rows else ():
+                grams, n = np.unique(_grams(Texts(column.slice(lo, hi - lo)))[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n)], names=["gram", "n"])
 
-    rows = documents.select(text).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    table = rows.toArrow()
-    grams, n = table["gram"].to_numpy(), table["n"].to_numpy()
-    order = np.argsort(grams)
-    return grams[order], n[order]
+    return documents.select(text).mapInArrow(count, "gram long, n long")
 
 
 @dataclass
 class LanguageModels:
-    """Losses in nats of every byte after every known two-byte context.
+    """Losses in nats of both models, ``target`` and ``background``.
 
-    ``row`` maps a context to its row, 0 for contexts the corpus lacks.
+    ``table`` has those of each ``gram`` that is neither common nor rare,
+    ``common`` the sorted common ones with their two losses, and ``rare`` the
+    losses of any other.
     """
 
-    row: np.ndarray
-    target: np.ndarray
-    background: np.ndarray
-
+    table: DataFrame
+    common: tuple[np.ndarray, np.ndarray, np.ndarray]
+    rare: tuple[float, float]
 
-def _losses(grams: np.ndarray, n: np.ndarray, row: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    """Losses of one interpolated model on the shared contexts; row 0 holds the bare bytes."""
-    pair = np.bincount(grams & 0xFFFF, n, 1 << 16).reshape(256, 256)
-    single = pair.sum(axis=0)
-    p0 = (single + 1) / (single.sum() + 256)
-    p1 = (pair + BACKOFF * p0) / (pair.sum(axis=1, keepdims=True) + BACKOFF)
-    triple = np.zeros((len(contexts) + 1, 256))
-    known = row[grams >> 8] > 0
-    triple[row[grams[known] >> 8], grams[known] & 0xFF] = n[known]
-    shorter = np.concatenate([p0[None], p1[contexts & 0xFF]])
-    return -np.log((triple + BACKOFF * shorter) / (triple.sum(axis=1, keepdims=True) + BACKOFF)).astype(np.float32)
 
+def fit(target: DataFrame, background: DataFrame) -> LanguageModels:
+    """Both models from counts as ``gram_counts`` gives them.
 
-def fit(target: tuple[np.ndarray, np.ndarray], background: tuple[np.ndarray, np.ndarray]) -> LanguageModels:
-    contexts = np.unique(background[0] >> 8)
-    row = np.zeros(1 << 16, dtype=np.int64)
-    row[contexts] = np.arange(1, len(contexts) + 1)
-    return LanguageModels(row, _losses(*target, row, contexts), _losses(*background, row, contexts))
+    The background has one pseudo-count for each entry of the vocabulary, and
+    the target as many in all, spread as the background is.
+    """
+    zero = F.lit(0).cast("long")
+    both = background.select("gram", "n", zero.alias("wanted")).unionByName(
+        target.select("gram", zero.alias("n"), F.col("n").alias("wanted"))
+    )
+    counts = both.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("wanted").alias("wanted"))
+    # Rare n-grams need no name, and without one they take hardly any space.
+    named = counts.withColumn("gram", F.when(F.col("n") > 1, F.col("gram")))
+    counts = write_table(named, f"{new_run_dir(background.sparkSession, 'domain_scores')}/counts")
+    rare = F.col("gram").isNull()
+    sums = [F.sum("n"), F.sum("wanted"), F.count("gram"), F.sum(F.when(rare, F.col("n"))), F.sum(F.when(rare, F.col("wanted")))]
+    total, total_wanted, entries, rare_n, rare_wanted = (x or 0 for x in counts.agg(*sums).first())
+    entries += 1
+
+    def losses(n: Column | int, wanted: Column | int, log: Callable) -> tuple:
+        p = (n + 1.0) / float(total + entries)
+        return -log((wanted + p * float(entries)) / float(total_wanted + entries)), -log(p)
+
+    of_target, of_background = losses(F.col("n"), F.col("wanted"), F.log)
+    table = counts.where(~rare).select("gram", "n", of_target.alias("target"), of_background.alias("background"))
+    is_common = F.col("n") > total / COMMON
+    found = table.where(is_common).toArrow()
+    columns = [found[c].to_numpy() for c in ("gram", "target", "background")]
+    order = np.argsort(columns[0])
+    return LanguageModels(table.where(~is_common).drop("n"), tuple(c[order] for c in columns), losses(rare_n, rare_wanted, math.log))
 
 
 def train(documents: DataFrame, labels: DataFrame) -> LanguageModels:
     """The target is every document labelled good, but for those held out; the background is every document."""
-    return fit(trigram_counts(texts_labelled_good(documents, labels)), trigram_counts(documents))
+    return fit(gram_counts(texts_labelled_good(documents, labels)), gram_counts(documents))
 
 
 def score(documents: DataFrame, models: LanguageModels, keep: list[str] | None = None, text: str = "text") -> DataFrame:
-    """``documents`` with their length in bytes, both mean losses and the difference.
+    """``documents`` with their number of words, both mean losses and the difference.
 
-    A NULL or empty text has no tokens and scores 0. Equal texts get equal
-    scores. Columns named like the results are replaced.
+    A NULL text or one without words has no tokens and scores 0. Equal texts
+    get equal scores. Columns named like the results are replaced.
     """
+    known, *losses = models.common
+
+    def look_up(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(known):
+            return np.zeros(len(grams), dtype=np.int64), np.zeros(len(grams), dtype=bool)
+        at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+        return at, known[at] == grams
 
     def compute(texts: Texts) -> dict[str, np.ndarray]:
-        gram = _trigrams(texts)
-        cell = (models.row[gram >> 8] << 8) | (gram & 0xFF)
-        n = np.diff(texts.offsets)
-        losses = [per_text(m.reshape(-1)[cell].astype(np.float64), texts.offsets) / np.maximum(1, n) for m in (models.target, models.background)]
-        return {"n_tokens": n, "target_loss": losses[0], "background_loss": losses[1], "score": losses[0] - losses[1]}
+        grams, of, n_words = _grams(texts)
+        at, common = look_up(grams)
+        sums = [np.bincount(of[common], x[at[common]], len(texts)).astype(np.float64) for x in losses]
+        out = {"n_tokens": n_words, "target_loss": sums[0], "background_loss": sums[1]}
+        return out | {"__grams": np.bincount(of, minlength=len(texts)), "__others": np.bincount(of[~common], minlength=len(texts))}
 
-    return annotate(documents, compute, FIELDS, keep, text)
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column, keys = batch.column(0), batch.column(1).to_numpy()
+            for lo, hi in slices(column) if batch.num_rows else ():
+                grams, of, _ = _grams(Texts(column.slice(lo, hi - lo)))
+                other = ~look_up(grams)[1]
+                yield pa.RecordBatch.from_arrays([pa.array(keys[lo:hi][of[other]]), pa.array(grams[other])], names=["__key", "gram"])
+
+    results = ["n_tokens", "target_loss", "background_loss", "score"]
+    kept = [c for c in (documents.columns if keep is None else keep) if c not in results]
+    keyed = documents.withColumn("__key", F.xxhash64(text))
+    fields = "n_tokens long, target_loss double, background_loss double, __grams long, __others long"
+    summed = annotate(keyed, compute, fields, [*kept, "__key"], text)
+    # Copies share a key, which leaves the means as they are.
+    looked_up = keyed.select(text, "__key").mapInArrow(others, "__key long, gram long").join(models.table, "gram", "left")
+    means = looked_up.groupBy("__key").agg(
+        *[F.avg(F.coalesce(c, F.lit(x))).alias(f"__{c}") for c, x in zip(("target", "background"), models.rare)]
+    )
+
+    def mean(c: str) -> Column:
+        total = F.col(f"{c}_loss") + F.col("__others") * F.coalesce(f"__{c}", F.lit(0.0))
+        return F.when(F.col("__grams") > 0, total / F.col("__grams")).otherwise(0.0).alias(f"{c}_loss")
+
+    scored = summed.join(means, "__key", "left").select(*kept, "n_tokens", mean("target"), mean("background"))
+    return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
