@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from brokerledger.llm import (
     domain_scores,
     exact_search,
+    fill_in_middle,
     language_id,
     near_duplicates,
     packing,
@@ -17,6 +18,7 @@ from brokerledger.llm import (
     quality_model,
     quality_rules,
     toxic_spans,
+    vector_codes,
 )
 from brokerledger.llm.labelled import held_out, texts_labelled_good
 
@@ -91,3 +93,21 @@ def find_toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxic_spans.train(documents, read(spark, tables_dir, "labels"))
     found = toxic_spans.find_toxic(documents, model, keep=["doc_id"])
     return found.select("doc_id", held_out().alias("held_out"), "score", "predicted", "spans")
+
+
+def compress_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A code of four bytes for every vector, and how far the codes are off, also by label."""
+    codes = vector_codes.compress(read(spark, tables_dir, "embeddings"), keep=["vec_id", "label"])
+    by_label = codes.table.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of")
+    return codes.table.join(by_label, F.col("label").eqNullSafe(F.col("of")), "left").select(
+        F.col("vec_id").cast("long").alias("vec_id"),
+        F.lower(F.concat(*[F.lpad(F.hex(F.col("codes")[p]), 2, "0") for p in range(vector_codes.PARTS)])).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codes.digest()).alias("codebooks_sha256"),
+    )
+
+
+def transform_for_infilling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document cut and reordered for fill-in-the-middle training, with digests of the result and of the text restored from it."""
+    return fill_in_middle.digests(fill_in_middle.transform(read(spark, tables_dir, "documents")))
