@@ -12,6 +12,7 @@ from brokerledger.llm import (
     exact_search,
     fill_in_middle,
     language_id,
+    minhash_duplicates,
     near_duplicates,
     packing,
     piece_codec,
@@ -21,6 +22,7 @@ from brokerledger.llm import (
     vector_codes,
 )
 from brokerledger.llm.labelled import held_out, texts_labelled_good
+from brokerledger.plans.store import new_run_dir, write_table
 
 #: The model file that encodes the corpus, in the folder TOKENIZER_DIR.
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -98,8 +100,9 @@ def find_toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compress_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A code of four bytes for every vector, and how far the codes are off, also by label."""
     codes = vector_codes.compress(read(spark, tables_dir, "embeddings"), keep=["vec_id", "label"])
-    by_label = codes.table.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of")
-    return codes.table.join(by_label, F.col("label").eqNullSafe(F.col("of")), "left").select(
+    table = write_table(codes.table, f"{new_run_dir(spark, 'vector_codes')}/codes")
+    by_label = table.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of")
+    return table.join(by_label, F.col("label").eqNullSafe(F.col("of")), "left").select(
         F.col("vec_id").cast("long").alias("vec_id"),
         F.lower(F.concat(*[F.lpad(F.hex(F.col("codes")[p]), 2, "0") for p in range(vector_codes.PARTS)])).alias("code"),
         "error",
@@ -111,3 +114,8 @@ def compress_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def transform_for_infilling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document cut and reordered for fill-in-the-middle training, with digests of the result and of the text restored from it."""
     return fill_in_middle.digests(fill_in_middle.transform(read(spark, tables_dir, "documents")))
+
+
+def group_by_shared_shingles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of each document whose word shingles are mostly those of another, and the one to keep."""
+    return minhash_duplicates.near_duplicates(read(spark, tables_dir, "documents"))
