@@ -7,9 +7,9 @@ and dropped as soon as the chance that they are similar enough falls below a
 chosen bound. What survives is confirmed on the full sets.
 
 No bucket is expanded into all its pairs. First each member meets the first
-member of its buckets, and links found so make components; copies of one text
-are joined by then. Only buckets that still hold several components are
-compared further, across components, in blocks of bounded size.
+member of its buckets, and the links found make components. Only buckets that
+still hold several components are compared further, in blocks of bounded size,
+and there only until their components are joined.
 """
 
 from __future__ import annotations
@@ -155,38 +155,68 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, width: int) ->
     return pairs.select("u", "v").join(ends[0], "u").join(ends[1], "v").mapInArrow(run, "u long, v long")
 
 
-def _across(members: DataFrame, nodes: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``u``, ``v`` of different components that share a bucket and whose signatures leave them possible.
+def _links_across(members: DataFrame, nodes: DataFrame, texts: DataFrame, components: DataFrame, percent: int, width: int) -> DataFrame:
+    """Links ``u``, ``v`` that join what is connected among the components that share a bucket.
 
     Buckets are cut into blocks, and every two blocks of a bucket meet once.
     """
     bounds = least_matches(percent)
     placed = members.join(components.withColumnRenamed("component", "c"), "node", "left").withColumn("c", F.coalesce("c", "node"))
     mixed = placed.groupBy("key").agg(F.min("c").alias("low"), F.max("c").alias("high"), F.count("*").alias("size")).where("low <> high")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), F.greatest(blocks, F.lit(1))).cast("int")
-    rows = placed.join(mixed.select("key", blocks.alias("blocks"), "size"), "key").withColumn("own", own)
+    rows = placed.join(mixed.select("key", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")), "key")
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.join(nodes.select("node", "n", "signature"), "node").select(
-        "key", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "own", "node", "c", "n", "signature"
-    )
+    rows = rows.withColumns({"a": F.least("own", "other"), "b": F.greatest("own", "other")})
+    rows = rows.join(nodes.select("node", "n", "signature"), "node").join(texts, "node")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches):
-            node, c, n, own = (group[x].to_numpy() for x in ("node", "c", "n", "own"))
-            signature = _matrix(group["signature"])
-            for i in range(len(node) - 1):
-                rest = slice(i + 1, None)
-                apart = (c[rest] != c[i]) & ((own[rest] != own[i]) | (own[0] == own[-1]))
-                sized = 100 * np.minimum(n[rest], n[i]) >= percent * np.maximum(n[rest], n[i])
-                at = np.flatnonzero(apart & sized) + i + 1
-                if len(at):
-                    at = at[compare(np.broadcast_to(signature[i], (len(at), HASHES)), signature[at], bounds)[0]]
-                    ends = np.full(len(at), node[i]), node[at]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(*ends)), pa.array(np.maximum(*ends))], names=["u", "v"])
-
-    met = rows.repartition("key", "a", "b").sortWithinPartitions("key", "a", "b", "own")
-    return met.mapInArrow(run, "u long, v long").distinct()
+            u, v = _join_group(group, bounds, percent, width)
+            yield pa.RecordBatch.from_arrays([pa.array(u, pa.int64()), pa.array(v, pa.int64())], names=["u", "v"])
+
+    met = rows.select("key", "a", "b", "own", "band", "node", "c", "n", "signature", "text")
+    return met.repartition("key", "a", "b").sortWithinPartitions("key", "a", "b").mapInArrow(run, "u long, v long")
+
+
+def _join_group(group: pa.Table, bounds: list[int], percent: int, width: int) -> tuple[list[int], list[int]]:
+    """Confirmed links between components of one group, none between those it has joined already.
+
+    A pair that shares several bands is left to the first of them. The
+    likeliest pairs come first, so that most others need no look at their sets.
+    """
+    node, c, n, own = (group[x].to_numpy() for x in ("node", "c", "n", "own"))
+    signature, band = _matrix(group["signature"]), group["band"][0].as_py()
+    within = own.min() == own.max()
+    found = []
+    for i in range(len(node) - 1):
+        sized = 100 * np.minimum(n[i + 1 :], n[i]) >= percent * np.maximum(n[i + 1 :], n[i])
+        at = np.flatnonzero(sized & (c[i + 1 :] != c[i]) & (within | (own[i + 1 :] != own[i]))) + i + 1
+        if len(at):
+            rows, matches = compare(np.broadcast_to(signature[i], (len(at), HASHES)), signature[at], bounds)
+            shared = (signature[at[rows]] == signature[i]).reshape(-1, BANDS, BAND_HASHES).all(axis=2)
+            here = shared.argmax(axis=1) == band
+            found.append(np.stack([np.full(here.sum(), i), at[rows][here], matches[here]]))
+    left, right, matches = np.concatenate(found, axis=1) if found else np.empty((3, 0), dtype=np.int64)
+    if not len(left):
+        return [], []
+    keys, of = shingles(Texts(group["text"].chunk(0)), width)
+    ends = np.searchsorted(of, np.arange(len(node) + 1))
+    joined, links = {}, []
+
+    def root(x: int) -> int:
+        while x in joined:
+            x = joined[x]
+        return x
+
+    order = np.argsort(-matches, kind="stable")
+    for i, j in zip(left[order].tolist(), right[order].tolist()):
+        a, b = root(c[i]), root(c[j])
+        if a != b:
+            common = len(np.intersect1d(keys[ends[i] : ends[i + 1]], keys[ends[j] : ends[j + 1]], assume_unique=True))
+            if 100 * common >= percent * (n[i] + n[j] - common):
+                joined[max(a, b)] = min(a, b)
+                links.append((node[i], node[j]))
+    return [u for u, _ in links], [v for _, v in links]
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -228,10 +258,11 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT, width: int = S
     of_set = ["set_a", "set_b"]
     marked = write_table(annotate(source, measure, "n long, set_a long, set_b long, signature binary", ["doc_id"]), f"{folder}/documents")
     sets = marked.where("n > 0").groupBy("n", *of_set).agg(F.min("doc_id").alias("least"), F.first("signature").alias("signature"))
+    sets = sets.orderBy(F.col("least").asc_nulls_last())  # so that nodes are numbered in this order
     nodes = write_table(sets.withColumn("node", F.monotonically_increasing_id()), f"{folder}/nodes")
 
-    band = lambda i: F.xxhash64(F.substring("signature", i * BAND_HASHES + 1, BAND_HASHES), F.lit(i))
-    keyed = nodes.select("node", F.explode(F.array(*[band(i) for i in range(BANDS)])).alias("key"))
+    bands = [F.xxhash64(F.substring("signature", i * BAND_HASHES + 1, BAND_HASHES), F.lit(i)) for i in range(BANDS)]
+    keyed = nodes.select("node", F.posexplode(F.array(*bands)).alias("band", "key"))
     first = keyed.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("size")).where("size > 1")
     members = write_table(keyed.join(first.drop("size"), "key"), f"{folder}/members")
 
@@ -240,12 +271,13 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT, width: int = S
     best = _likely(met, nodes, percent).groupBy("v").agg(F.max_by("u", F.struct("matches", "u")).alias("u"))
     texts = write_table(_texts_of(source, members.select("node").distinct(), nodes, width), f"{folder}/texts")
     links = write_table(_confirmed(best, texts, percent, width), f"{folder}/links")
-    others = _across(members, nodes, connected_components(links), percent)
-    links = links.unionByName(_confirmed(others, texts, percent, width))
+    others = _links_across(members, nodes, texts, connected_components(links), percent, width)
 
-    joined = nodes.select("node", "least", *of_set).join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = joined.groupBy("component").agg(F.min("least").alias("component_id"))
-    known = joined.join(least, "component").select(*of_set, F.lit(True).alias("worded"), "component_id")
+    # The first node of a component is that of its smallest doc_id.
+    smallest = nodes.select(F.col("node").alias("component"), F.col("least").alias("component_id"))
+    joined = connected_components(links.unionByName(others)).join(smallest, "component").select("node", "component_id", F.lit(True).alias("linked"))
+    component = F.when(F.col("linked"), F.col("component_id")).otherwise(F.col("least")).alias("component_id")
+    known = nodes.join(joined, "node", "left").select(*of_set, F.lit(True).alias("worded"), component)
     component = F.when(F.col("worded"), F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
     found = marked.withColumn("worded", F.col("n") > 0).join(known, ["worded", *of_set], "left")
     return found.select("doc_id", F.col("n").alias("n_shingles"), component).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
