@@ -20,14 +20,15 @@ from brokerledger.schema import ASSIGNMENT_CODE, EXPIRY_CODE
 QUANTITY = T.DecimalType(28, 6)
 
 
-def match_lots(days: DataFrame, key: list[str]) -> DataFrame:
+def match_lots(days: DataFrame, key: list[str], still_open: bool = False) -> DataFrame:
     """Pieces of lots matched first in first out within each ``key``.
 
     ``days`` has one row per key and ``activity_date`` with ``opened``,
     ``open_amount``, ``closed`` and ``close_amount``. Returned per piece: the
     key, ``open_date``, ``close_date``, ``quantity`` and both lots' amounts in
     proportion to it. A closing that finds nothing open gives a piece without
-    an opening; later openings never cover it.
+    an opening; later openings never cover it. With ``still_open`` what no
+    closing has taken yet comes out too, without a close_date.
     """
     by_day = Window.partitionBy(*key).orderBy("activity_date")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -64,7 +65,8 @@ def match_lots(days: DataFrame, key: list[str]) -> DataFrame:
     def share(side: str) -> Column:
         return F.col(f"{side}.amount").cast("double") * F.col("quantity").cast("double") / F.col(f"{side}.quantity").cast("double")
 
-    found = pieces.where((F.col("quantity") > 0) & F.col("closing").isNotNull() & (F.col("opening").isNotNull() | F.col("alone")))
+    closed = F.col("closing").isNotNull() & (F.col("opening").isNotNull() | F.col("alone"))
+    found = pieces.where((F.col("quantity") > 0) & (closed | (F.col("closing").isNull() if still_open else F.lit(False))))
     return found.select(
         *key,
         F.col("opening.date").alias("open_date"),
@@ -84,11 +86,12 @@ def _totals(where: Column, quantity: str, amount: str) -> list[Column]:
     ]
 
 
-def realized_gains(ledger: DataFrame) -> DataFrame:
-    """The gain of every stock sale by the purchase days its shares came from.
+def stock_lots(ledger: DataFrame) -> DataFrame:
+    """Shares by the days they were bought and sold, with what was paid and received.
 
-    ``cost`` is positive for money spent. Shares sold without a purchase on
-    record, transferred in for example, have no buy_date, cost and gain.
+    Shares sold without a purchase on record, transferred in for example, have
+    no buy_date, cost and gain; those still held have no sell_date, proceeds
+    and gain. ``cost`` is positive for money spent.
     """
     bought, sold = F.col("trans_code") == "Buy", F.col("trans_code") == "Sell"
     days = (
@@ -96,7 +99,7 @@ def realized_gains(ledger: DataFrame) -> DataFrame:
         .groupBy(*HOLDING_KEY, "activity_date")
         .agg(*_totals(bought, "opened", "open_amount"), *_totals(sold, "closed", "close_amount"))
     )
-    return match_lots(days, HOLDING_KEY).select(
+    return match_lots(days, HOLDING_KEY, still_open=True).select(
         *HOLDING_KEY,
         F.col("open_date").alias("buy_date"),
         F.col("close_date").alias("sell_date"),
@@ -107,6 +110,11 @@ def realized_gains(ledger: DataFrame) -> DataFrame:
     )
 
 
+def realized_gains(ledger: DataFrame) -> DataFrame:
+    """The gain of every stock sale by the purchase days its shares came from."""
+    return stock_lots(ledger).where(F.col("sell_date").isNotNull())
+
+
 def option_round_trips(fills: DataFrame) -> DataFrame:
     """Opening and closing fills of each option contract matched per side, with the premium realised.
 

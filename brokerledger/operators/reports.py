@@ -146,6 +146,44 @@ def cash_balance_history(ledger: DataFrame) -> DataFrame:
     )
 
 
+def unsettled_cash(ledger: DataFrame) -> DataFrame:
+    """Cash per account that is traded but not settled, at each day on which it changes.
+
+    An amount is outstanding from its activity date to the day before its
+    settle date. Each row counts at the first and is taken back at the second;
+    running sums over these changes need no row for the days between.
+    """
+    amount, total = F.col("amount"), T.DecimalType(38, 2)
+    change = F.struct(F.greatest(amount, F.lit(0)).alias("incoming"), F.least(amount, F.lit(0)).alias("outgoing"))
+    back = F.struct((-change["incoming"]).alias("incoming"), (-change["outgoing"]).alias("outgoing"))
+    changes = F.array(F.struct(F.col("activity_date").alias("day"), change.alias("by")), F.struct(F.col("settle_date").alias("day"), back.alias("by")))
+    days = (
+        ledger.where(amount.isNotNull() & (F.col("settle_date") > F.col("activity_date")))
+        .select("account_id", F.inline(changes))
+        .groupBy("account_id", "day")
+        .agg(F.sum("by.incoming").alias("incoming"), F.sum("by.outgoing").alias("outgoing"))
+    )
+    so_far = Window.partitionBy("account_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.select("account_id", "day", *[F.sum(c).over(so_far).cast(total).alias(c) for c in ("incoming", "outgoing")])
+
+
+def activity_totals(ledger: DataFrame) -> DataFrame:
+    """Row counts and cash by every choice of account, year, instrument and code.
+
+    ``level`` names the columns a row is grouped by, joined by commas; the
+    others are NULL. Rows are summed up at the finest level first, so the
+    sixteen levels are made from its totals and not from the ledger.
+    """
+    levels = ["account_id", "year", "instrument", "trans_code"]
+    finest = ledger.groupBy("account_id", F.year("activity_date").alias("year"), "instrument", "trans_code").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amount")
+    )
+    named = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in levels]).alias("level")
+    return finest.cube(*levels).agg(
+        named, F.sum("rows").alias("n_rows"), F.sum("amount").cast(T.DecimalType(38, 2)).alias("net_amount")
+    ).select("level", *levels, "n_rows", "net_amount")
+
+
 def activity_kinds(ledger: DataFrame) -> DataFrame:
     """Distinct description and code pairs per account and instrument."""
     return ledger.select("account_id", "instrument", "description", "trans_code").distinct()

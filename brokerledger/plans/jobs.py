@@ -30,6 +30,9 @@ from brokerledger.operators import analytics as A
 from brokerledger.operators import incremental as I
 from brokerledger.operators import ledger as L
 from brokerledger.operators import reports as R
+from brokerledger.operators.returns import money_weighted_return as _money_weighted_return
+from brokerledger.operators.splits import split_adjusted_positions as _split_adjusted_positions
+from brokerledger.operators.wash_sales import wash_sales as _wash_sales
 from brokerledger.operators.validate import check_records, normalize, rejected_records
 from brokerledger.plans.books import add_manual_entries as _add_manual
 from brokerledger.plans.books import open_ledger, year_end_closes
@@ -204,6 +207,31 @@ def option_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lots.option_round_trips(Tables(spark, tables_dir).fills)
 
 
+def split_adjusted_positions(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Running share positions and average prices that stay right across stock splits."""
+    return _split_adjusted_positions(_ledger(spark, tables_dir, ledger_dir))
+
+
+def wash_sales(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Stock losses disallowed because the stock was bought again around the sale."""
+    return _wash_sales(_ledger(spark, tables_dir, ledger_dir))
+
+
+def money_weighted_return(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """The yearly return of each account on the money paid into it."""
+    return _money_weighted_return(_ledger(spark, tables_dir, ledger_dir))
+
+
+def unsettled_cash(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Cash of each account that is traded but not settled yet, day by day."""
+    return R.unsettled_cash(_ledger(spark, tables_dir, ledger_dir))
+
+
+def activity_totals(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Row counts and cash at every level from single groups to the grand total."""
+    return R.activity_totals(_ledger(spark, tables_dir, ledger_dir))
+
+
 def portfolio_value(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Every holding at its latest traded price, and its result so far."""
     return accounts.portfolio_value(_ledger(spark, tables_dir, ledger_dir))

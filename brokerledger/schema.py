@@ -88,6 +88,7 @@ ASSIGNMENT_CODE = "OASGN"
 OPENING_CODES = ["BTO", "STO"]
 CLOSING_CODES = ["STC", "BTC", "OEXP", "OASGN"]
 LENDING_CODE = "SLIP"
+SPLIT_CODE = "SPR"
 
 SOURCE_REPORT = "Report"
 SOURCE_MANUAL = "Manual"
