@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brokerledger.operators.analytics import HOLDING_KEY, POSITION_KEY, signed_quantity
-from brokerledger.schema import SPLIT_CODE, STOCK_CODES
+from brokerledger.operators.analytics import HOLDING_KEY, POSITION_KEY, stock_days
+from brokerledger.schema import SPLIT_CODE
 
 #: In 'Split N:M' every M shares held become N.
 RATIO = r"Split 0*([1-9]\d*):0*([1-9]\d*)"
@@ -47,30 +47,32 @@ def split_adjusted_positions(ledger: DataFrame) -> DataFrame:
     split tell neither a ratio nor the shares swapped, the position is carried
     on unchanged and ``unread_split`` is true from then on.
     """
-    code, zero = F.col("trans_code"), F.lit(0)
-    trade, split = code.isin(*STOCK_CODES), code == SPLIT_CODE
-    days = (
-        ledger.where(code.isin(*STOCK_CODES, SPLIT_CODE))
+    splits = (
+        ledger.where(F.col("trans_code") == SPLIT_CODE)
         .groupBy(*POSITION_KEY)
         .agg(
-            F.coalesce(F.sum(F.when(trade, signed_quantity())), zero).cast(T.DecimalType(38, 6)).alias("shares"),
-            F.coalesce(F.sum(F.when(trade, F.col("amount"))), zero).cast(T.DecimalType(38, 2)).alias("cash"),
-            F.max(trade).alias("traded"),
-            F.max(split).alias("split"),
-            F.array_sort(F.collect_set(F.when(split, split_ratio()))).alias("ratios"),
+            F.array_sort(F.collect_set(split_ratio())).alias("ratios"),
             # An absent quantity is a row all the same.
-            F.collect_list(F.when(split, F.struct(F.col("quantity").cast("double").alias("of")))).alias("rows"),
+            F.collect_list(F.struct(F.col("quantity").cast("double").alias("of"))).alias("rows"),
         )
     )
-    so_far = Window.partitionBy(*HOLDING_KEY).orderBy("activity_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = days.withColumn("stretch", F.sum(F.col("split").cast("int")).over(so_far)).withColumn("invested", F.sum("cash").over(so_far))
-    within = Window.partitionBy(*HOLDING_KEY, "stretch").orderBy("activity_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = placed.withColumn("gained", F.sum("shares").over(within).cast("double"))
-
-    stretches = placed.groupBy(*HOLDING_KEY, "stretch").agg(
-        F.sum("shares").cast("double").alias("gained"),
-        F.max_by("ratios", F.col("split")).alias("ratios"),
-        F.transform(F.max_by("rows", F.col("split")), lambda r: r["of"]).alias("quantities"),
+    events = stock_days(ledger).unionByName(splits, allowMissingColumns=True).withColumn("split", F.col("rows").isNotNull())
+    in_turn = [F.col("activity_date"), F.col("split").desc()]  # splits act before the trades of their day
+    holding = Window.partitionBy(*HOLDING_KEY)
+    so_far = holding.orderBy(*in_turn).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = events.select(
+        "*",
+        F.sum(F.col("split").cast("int")).over(so_far).alias("stretch"),
+        F.coalesce(F.sum("day_amount").over(so_far), F.lit(0)).cast(T.DecimalType(38, 2)).alias("invested"),
+        F.max("split").over(holding).alias("ever_split"),
+    )
+    within = Window.partitionBy(*HOLDING_KEY, "stretch").orderBy(*in_turn).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = placed.withColumn("gained", F.coalesce(F.sum("day_quantity").over(within).cast("double"), F.lit(0.0)))
+
+    stretches = placed.where("ever_split").groupBy(*HOLDING_KEY, "stretch").agg(
+        F.coalesce(F.sum("day_quantity").cast("double"), F.lit(0.0)).alias("gained"),
+        F.first("ratios", ignorenulls=True).alias("ratios"),
+        F.transform(F.first("rows", ignorenulls=True), lambda r: r["of"]).alias("quantities"),
     )
     in_order = F.array_sort(F.collect_list(F.struct("stretch", "gained", "ratios", "quantities")))
     begun = "array<struct<stretch:bigint,held:double,unread:boolean,gained:double>>"
@@ -84,23 +86,22 @@ def split_adjusted_positions(ledger: DataFrame) -> DataFrame:
         new = F.struct(at["stretch"].alias("stretch"), F.coalesce(after, held).alias("held"), unread.alias("unread"), at["gained"].alias("gained"))
         return F.concat(done, F.array(new)).cast(begun)
 
-    # A holding without a split is one stretch that starts with nothing.
+    # The first stretch, which is all of a holding without a split, starts with nothing.
     starts = (
         stretches.groupBy(*HOLDING_KEY)
         .agg(in_order.alias("stretches"))
-        .where(F.element_at("stretches", -1)["stretch"] > 0)
         .select(*HOLDING_KEY, F.inline(F.aggregate("stretches", F.array().cast(begun), begin)))
         .drop("gained")
     )
     held = F.round(F.coalesce("held", F.lit(0.0)) + F.col("gained"), 8)
     return (
-        placed.where("traded")
+        placed.where(~F.col("split"))
         .join(starts, [*HOLDING_KEY, "stretch"], "left")
         .withColumn("quantity", held)
         .select(
             *POSITION_KEY,
             "quantity",
-            F.col("invested").cast(T.DecimalType(38, 2)).alias("net_investment"),
+            F.col("invested").alias("net_investment"),
             F.when(F.col("quantity") != 0, F.col("invested").cast("double") / F.col("quantity")).alias("avg_price"),
             F.coalesce("unread", F.lit(False)).alias("unread_split"),
         )
