@@ -48,7 +48,13 @@ from brokerledger.schema import DATE_FIELDS, LEDGER_COLUMNS, PRICE_TYPE, AMOUNT_
 from brokerledger.sources.render import read_rendered_statements, write_statement_files
 from brokerledger.sources.statements import parse_records, ragged_records, rows_as_records, unreadable_files as _unreadable
 from brokerledger.sources.tables import Tables, stream_table
-from brokerledger.streaming.ingest import MaintainedTable, ingest_manual_entries, ingest_statements, running_position_tables
+from brokerledger.streaming.ingest import (
+    MaintainedTable,
+    cash_summary_table,
+    ingest_manual_entries,
+    ingest_statements,
+    running_position_tables,
+)
 
 ALL_TIME = dt.date(2000, 1, 1)
 CASH_SINCE = dt.date(2022, 8, 19)
@@ -394,25 +400,31 @@ def load_arrivals_since(
 ) -> DataFrame:
     """One run of the scheduled load: files received at or after ``since``.
 
-    Each run records the time range of arrivals it covered. With a lasting
-    ledger and no ``since``, a run starts where the last one ended.
+    Each run records the time range of arrivals it covers, before the load and
+    again once it is done. With a lasting ledger and no ``since``, a run starts
+    where the last one ended. One that takes over from a run that stopped
+    covers the same range under the same load id, so it gives that run's whole
+    output.
     """
-    marks = f"{ledger_dir}/arrivals_loaded" if ledger_dir else None
-    if since is None and marks and is_complete(spark, marks):
-        since = spark.read.parquet(marks).agg(F.max("loaded_until")).first()[0]
-    since = since or ARRIVALS_SINCE
-
-    def arrived(batch: StatementBatch, t: Tables) -> StatementBatch:
-        files = t.files.where(F.col("received_at") >= F.lit(since).cast("timestamp"))
-        return batch.only_files(files)
-
-    t, run, batch, result = _run_load(spark, tables_dir, "load_arrivals_since", arrived, ledger_dir)
-    mark = batch.files.agg(
-        F.lit(since).cast("timestamp").alias("loaded_from"),
-        F.greatest(F.lit(since).cast("timestamp"), F.max("received_at")).alias("loaded_until"),
-        F.count(F.lit(1)).alias("n_files"),
-    )
-    mark.write.mode("append").parquet(marks or f"{run}/arrivals_loaded")
+    t = Tables(spark, tables_dir)
+    run = new_run_dir(spark, "load_arrivals_since")
+    folder = (ledger_dir or run).rstrip("/")
+    marks, runs = f"{folder}/arrivals_loaded", 0
+    if is_complete(spark, marks):
+        last, runs = spark.read.parquet(marks).agg(F.max("loaded_until"), F.count(F.lit(1))).first()
+        since = since or last
+    start = F.lit(since or ARRIVALS_SINCE).cast("timestamp")
+    load_id = f"arrivals-{runs}-{spark.range(1).select(F.unix_micros(start)).first()[0]}"
+    begun = f"{folder}/arrivals_begun/{load_id}"
+    if not is_complete(spark, begun):
+        arrived = t.files.where(F.col("received_at") >= start)
+        period = arrived.agg(start.alias("loaded_from"), F.greatest(start, F.max("received_at")).alias("loaded_until"), F.count(F.lit(1)).alias("n_files"))
+        write_table(period, begun)
+    period = spark.read.parquet(begun)
+    until = F.lit(period.first()["loaded_until"]).cast("timestamp")
+    batch = _batch(t).only_files(t.files.where(F.col("received_at").between(start, until)))
+    result = _load(spark, batch, _ledger_table(spark, t, folder), f"{run}/load", load_id)
+    period.write.mode("append").parquet(marks)
     return result.added
 
 
@@ -609,17 +621,37 @@ def stream_account_cash_summary(spark: SparkSession, tables_dir: str, ledger_dir
         tables_dir,
         "stream_account_cash_summary",
         ledger_dir,
-        maintained_fn=_maintained(
-            spark,
-            ["account_id"],
-            R.account_cash_summary,
-            lambda added, _: R.account_cash_summary(added),
-            sums=["net_funding", "net_cash", "n_rows"],
-        ),
+        maintained_fn=lambda folder: [cash_summary_table(spark, folder)],
     )
     return table.read()
 
 
+def shared_ledger_reports(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Three stored reports kept right on one ledger that a load, hand-keyed entries and a stream add to.
+
+    Returns the stored daily activity. The others, running positions and
+    account cash summaries, stand beside it under ``reports`` in the ledger's
+    folder. A run that starts again goes on where the last one stopped.
+    """
+    t = Tables(spark, tables_dir)
+    folder = (ledger_dir or new_run_dir(spark, "shared_ledger_reports")).rstrip("/")
+    ledger = _ledger_table(spark, t, folder)
+    daily = MaintainedTable(spark, f"{folder}/reports/daily_activity", A.DAILY_KEY, A.daily_activity, I.daily_delta)
+    reports = [daily, *running_position_tables(spark, f"{folder}/reports/running_positions"), cash_summary_table(spark, f"{folder}/reports/account_cash_summary")]
+
+    def follow() -> None:
+        for report in reports:
+            report.follow(ledger)
+
+    follow()
+    _load(spark, StatementBatch(files=t.files, texts=t.texts), ledger, f"{folder}/loads/texts", "texts")
+    follow()
+    _add_manual(t.manual, ledger, f"{folder}/loads/manual", "manual")
+    follow()
+    ingest_statements(spark, stream_table(spark, tables_dir, "statement_rows"), t.files, ledger, f"{folder}/streams/rows", maintained=reports, name="rows")
+    return daily.read()
+
+
 def stream_manual_entries(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Hand-keyed entries streamed into the ledger; the final ledger."""
     t = Tables(spark, tables_dir)

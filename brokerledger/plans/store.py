@@ -89,6 +89,18 @@ class LedgerTable:
             out = out.unionByName(p)
         return out
 
+    def loads(self) -> set[str]:
+        """The ids of all loads that were written to the end."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.appends_dir)
+        fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        names = [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
+        return {n.removeprefix("load_id=") for n in names if n.startswith("load_id=") and is_complete(self.spark, f"{self.appends_dir}/{n}")}
+
+    def read_loads(self, load_ids: set[str]) -> DataFrame:
+        """The rows that these loads added."""
+        appends = self._appends()
+        return appends.where(appends["load_id"].isin(*load_ids)).select(*LEDGER_COLUMNS)
+
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Write one load's new rows, replacing any earlier attempt of the same load."""
         rows.select(*LEDGER_COLUMNS).write.mode("overwrite").parquet(f"{self.appends_dir}/load_id={load_id}")
