@@ -72,8 +72,7 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much each document reads like those labelled good rather than like the corpus."""
     documents = read(spark, tables_dir, "documents").select("doc_id", "text")
-    models = domain_scores.train(documents, read(spark, tables_dir, "labels"))
-    return domain_scores.score(documents, models, keep=["doc_id"])
+    return domain_scores.score(documents, domain_scores.good_documents(read(spark, tables_dir, "labels")), keep=["doc_id"])
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

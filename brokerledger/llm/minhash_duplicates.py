@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brokerledger.llm.byte_text import LOWER, Texts, annotate, mix, per_text, repeats, slices
+from brokerledger.llm.byte_text import LOWER, Texts, annotate, groups, mix, per_text, repeats, slices
 from brokerledger.llm.components import connected_components
 from brokerledger.llm.measures import Words, within_text
 from brokerledger.plans.store import new_run_dir, write_table
@@ -170,7 +170,7 @@ def _links_across(members: DataFrame, nodes: DataFrame, texts: DataFrame, compon
     rows = rows.join(nodes.select("node", "n", "signature"), "node").join(texts, "node")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches):
+        for group in groups(batches, ["key", "a", "b"]):
             u, v = _join_group(group, bounds, percent, width)
             yield pa.RecordBatch.from_arrays([pa.array(u, pa.int64()), pa.array(v, pa.int64())], names=["u", "v"])
 
@@ -219,23 +219,6 @@ def _join_group(group: pa.Table, bounds: list[int], percent: int, width: int) ->
     return [u for u, _ in links], [v for _, v in links]
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of each key and pair of blocks, of which a partition holds all, sorted."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        marks = np.stack([batch[x].to_numpy() for x in ("key", "a", "b")]) if batch.num_rows else np.empty((3, 0))
-        cuts = [0, *(np.flatnonzero((marks[:, 1:] != marks[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
-        for lo, hi in zip(cuts, cuts[1:]):
-            part = batch.slice(lo, hi - lo)
-            if held and any(held[-1][x][0] != part[x][0] for x in ("key", "a", "b")):
-                yield pa.Table.from_batches(held).combine_chunks()
-                held = []
-            if len(part):
-                held.append(part)
-    if held:
-        yield pa.Table.from_batches(held).combine_chunks()
-
-
 def near_duplicates(documents: DataFrame, percent: int = PERCENT, width: int = SHINGLE_WORDS, text: str = "text") -> DataFrame:
     """doc_id, ``n_shingles``, ``component_id`` and ``kept`` of every document.
 
