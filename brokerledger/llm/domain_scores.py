@@ -33,7 +33,7 @@ from brokerledger.llm.measures import Words
 from brokerledger.plans.store import new_run_dir, write_table
 
 #: Text that makes up one slice, and whose n-grams make up one range.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 6 << 20
 
 #: N-grams are told apart by hashes of so many bits.
 HASH_BITS = 48
