@@ -36,6 +36,10 @@ BEGINNINGS = (4, 5, 6, 7)
 MIN_PLACES = 6
 MIN_PRECISION = 0.85
 
+#: Toxic documents that a further mark must explain which the marks before it
+#: do not. An insult that mostly stands beside another explains few alone.
+MIN_NEW = 3
+
 #: Clean documents are commoner than in the sample, so each counts as several.
 CLEAN_WEIGHT = 5
 
@@ -154,7 +158,7 @@ def toxic_features(tokens: Tokens, toxic: np.ndarray, original: np.ndarray) -> n
     while left.any():
         gain = np.bincount(candidate[left], minlength=len(candidates))
         best = int((gain - CLEAN_WEIGHT * wrong).argmax())
-        if gain[best] < MIN_PLACES:
+        if gain[best] < MIN_NEW:
             break
         chosen.append(candidates[best])
         explained = np.zeros(len(toxic), dtype=bool)

@@ -98,3 +98,12 @@ def test_odd_and_empty_tables(spark, judged):
         assert len(rows) == df.count() and same_for_equal_texts(rows, "score", "predicted", "spans")
         assert all(0 <= r.score < 0.5 and r.spans == [] for r in rows)
     assert toxic_spans.find_toxic(df.limit(0), model).collect() == []
+
+
+def test_an_insult_that_mostly_stands_beside_another_is_learnt():
+    r, known = random.Random(8), words(5, 300)
+    held = [INSULTS[:2]] * 30 + [INSULTS[:1]] * 10 + [INSULTS[1:2]] * 4 + [[]] * 100
+    texts = [" ".join([*text(r, known, 20).split(), *insults]) for insults in held]
+    tokens, toxic = toxic_spans.Tokens.of(Texts(pa.array(texts))), np.array([bool(h) for h in held])
+    marks = toxic_spans.toxic_features(tokens, toxic, np.arange(len(texts)))
+    assert all(np.isin(toxic_spans.Tokens.of(Texts(pa.array([i]))).features, marks).any() for i in INSULTS[:2])
