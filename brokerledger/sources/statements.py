@@ -41,7 +41,8 @@ STRAY_QUOTE = "stray quote"
 OPEN_QUOTE = "open quote"
 
 
-def _unquote(f: Column) -> Column:
+def unquote(f: Column) -> Column:
+    """The text of a field, without its quotes if it has any."""
     return F.when(
         f.startswith('"'), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
     ).otherwise(f)
@@ -95,8 +96,8 @@ def parse_records(texts: DataFrame, header: bool = True, content_col: str = "con
     return with_fields.select(
         "file_id",
         "record_no",
-        *[_unquote(F.get(F.col("f"), i)).alias(name) for i, name in enumerate(STATEMENT_FIELDS)],
-        F.when(n > 9, F.transform(F.slice("f", 10, n - 9), _unquote)).alias("extra_fields"),
+        *[unquote(F.get(F.col("f"), i)).alias(name) for i, name in enumerate(STATEMENT_FIELDS)],
+        F.when(n > 9, F.transform(F.slice("f", 10, n - 9), unquote)).alias("extra_fields"),
         n.cast(T.IntegerType()).alias("n_fields"),
     )
 
