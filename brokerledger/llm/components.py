@@ -3,8 +3,9 @@
 Alternating star steps: every node links its larger neighbours to the smallest
 one it knows, then its smaller neighbours to the smallest of them. The links
 end as one star per component, centred on its smallest node, after a number
-of rounds that grows with the logarithm of the component's size. No step
-gathers a node's neighbours in one place, so a node may have any number.
+of rounds that grows with the logarithm of the component's size. A node's
+neighbours are never held together: minima are taken before they are sent, and
+adaptive execution splits the join of a node that has very many.
 """
 
 from __future__ import annotations

@@ -10,12 +10,18 @@ Fingerprints that meet under a key are compared bit by bit.
 
 Equal fingerprints are one node, so copies are never paired, and a crowd of
 close fingerprints under one key is linked by a spanning tree.
+
+Fingerprints of short texts have few bits set, so very many can share a key.
+Such a key is split: the 64 bits are cut into six blocks, of which four
+differing bits leave two untouched, so every two blocks and their contents make
+a narrower key of their own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +46,13 @@ GENERATOR = 0b101011100011
 #: Groups from this size on are linked by searching outwards from one member.
 CROWD = 12
 
+#: Keys with so many fingerprints or more are split over narrower ones.
+CROWDED_KEY = 10_000
+
+#: First bit and size of the blocks that narrower keys are made of, and bits to number them by.
+BLOCKS = ((0, 11), (11, 11), (22, 11), (33, 11), (44, 10), (54, 10))
+NARROW_BITS = 26
+
 _FOLD = bytes(LOWER)
 
 
@@ -125,6 +138,29 @@ def fingerprint_keys(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(keys), np.concatenate(owner)
 
 
+def crowded_keys(keyed: DataFrame, crowded_key: int = CROWDED_KEY) -> np.ndarray:
+    """One bit for every possible key, set if at least ``crowded_key`` rows have it: 6 MB whatever the input."""
+    crowded = keyed.groupBy("key").count().where(F.col("count") >= crowded_key).select((F.col("key") + 1).alias("place"))
+    maps = crowded.groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("marks")
+    )
+    marks = np.zeros((len(PAIRS) << 9, 1 << 12), dtype=np.uint8)
+    for found in maps.toLocalIterator():
+        marks[found["bucket"] - 1] = np.frombuffer(found["marks"], dtype=np.uint8)
+    return marks.reshape(-1)
+
+
+def split_crowded(keys: np.ndarray, bits: np.ndarray, crowded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and their fingerprints, with each crowded key replaced by the narrower ones of its fingerprint."""
+    hot = (crowded[keys >> 3] >> (keys & 7) & 1).astype(bool)
+    wide, members = keys[hot] << NARROW_BITS, bits[hot]
+    split = [keys[~hot] << NARROW_BITS]
+    for number, ((a, size_a), (b, size_b)) in enumerate(combinations(BLOCKS, 2), 1):
+        both = ((members >> a) & ((1 << size_a) - 1)) << size_b | ((members >> b) & ((1 << size_b) - 1))
+        split.append(wide | number << 22 | both)
+    return np.concatenate(split), np.concatenate([bits[~hot]] + [members] * (len(split) - 1))
+
+
 def _distance(left: np.ndarray, right: np.ndarray | np.int64) -> np.ndarray:
     """Differing bits. They are counted unsigned: of a negative number numpy counts the absolute value."""
     return np.bitwise_count((left ^ right).view(np.uint64))
@@ -169,18 +205,20 @@ def group_links(keys: np.ndarray, bits: np.ndarray, max_bits: int) -> tuple[np.n
     return np.concatenate(left), np.concatenate(right)
 
 
-def links(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def links(nodes: DataFrame, max_bits: int = MAX_BITS, crowded_key: int = CROWDED_KEY) -> DataFrame:
     """Links ``u``, ``v`` that connect all distinct ``bits`` within ``max_bits`` of each other."""
     if not 0 <= max_bits <= 4:
         raise ValueError("the keys find fingerprints that differ in four bits at most")
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def spread(batches: Iterator[pa.RecordBatch], crowded: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = batch.column(0).to_numpy(zero_copy_only=False)
             for at in range(0, len(bits), 4096):
-                part = bits[at : at + 4096]
-                keys, owner = fingerprint_keys(part)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int32)), pa.array(part[owner])], names=["key", "bits"])
+                keys, owner = fingerprint_keys(bits[at : at + 4096])
+                members = bits[at : at + 4096][owner]
+                if crowded is not None:
+                    keys, members = split_crowded(keys, members, crowded)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(members)], names=["key", "bits"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[tuple[np.ndarray, np.ndarray]] = []
@@ -210,7 +248,9 @@ def links(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             if out is not None:
                 yield out
 
-    keyed = nodes.select("bits").distinct().mapInArrow(spread, "key int, bits long")
+    distinct = nodes.select("bits").distinct()
+    crowded = nodes.sparkSession.sparkContext.broadcast(crowded_keys(distinct.mapInArrow(spread, "key long, bits long"), crowded_key))
+    keyed = distinct.mapInArrow(lambda batches: spread(batches, crowded.value), "key long, bits long")
     met = keyed.repartition("key").sortWithinPartitions("key", "bits").mapInArrow(meet, "u long, v long")
     return met.distinct()
 

@@ -88,6 +88,27 @@ def test_a_crowd_under_one_key_is_linked_whole(spark):
     assert {n: found.get(n, n) for n in nodes} == plain_components(nodes, edges)
 
 
+def test_crowded_keys_are_split_without_losing_a_link(spark):
+    r = random.Random(5)
+    nodes = {0}
+    while len(nodes) < 900:  # few bits set, as in fingerprints of short texts
+        node = sum(1 << b for b in range(63) if r.random() < 0.08)
+        nodes |= {node, node ^ sum({1 << r.randrange(63) for _ in range(4)})}
+    df = spark.createDataFrame([(n,) for n in nodes], "bits long")
+    keys, owner = nd.fingerprint_keys(np.array(sorted(nodes)))
+    members = np.array(sorted(nodes))[owner]
+    marks = nd.crowded_keys(spark.createDataFrame([(k,) for k in keys.tolist()], "key long"), 20)
+    times = dict(zip(*(x.tolist() for x in np.unique(keys, return_counts=True))))
+    assert {k for k in times if marks[k >> 3] >> (k & 7) & 1} == {k for k, n in times.items() if n >= 20} != set()
+    narrow = np.unique(nd.split_crowded(keys, members, marks)[0], return_counts=True)[1]
+    assert narrow.max() < max(times.values()) / 2
+    edges = [(a, b) for a in nodes for b in nodes if a < b and (a ^ b).bit_count() <= 4]
+    expected = plain_components(nodes, edges)
+    for crowded_key in (1, 20):
+        found = {r.node: r.component for r in connected_components(nd.links(df, crowded_key=crowded_key)).collect()}
+        assert {n: found.get(n, n) for n in nodes} == expected
+
+
 def test_components_of_random_graphs(spark):
     r = random.Random(8)
     edges = [(r.randrange(900), r.randrange(900)) for _ in range(500)] + [(2000 + i, 2001 + i) for i in range(60)]
