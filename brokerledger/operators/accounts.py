@@ -84,10 +84,16 @@ def statement_gaps(files: DataFrame, unreadable: DataFrame, manual: DataFrame) -
     )
 
 
+def records_of_entry_days(records: DataFrame, entries: DataFrame) -> DataFrame:
+    """The records of accounts and days that have hand-keyed entries: few, where statements show many."""
+    return records.join(entries.select("account_id", "activity_date").distinct(), ["account_id", "activity_date"], "left_semi")
+
+
 def unconfirmed_entries(entries: DataFrame, records: DataFrame, files: DataFrame, unreadable: DataFrame) -> DataFrame:
     """Hand-keyed entries on days with a statement that does not show them.
 
-    ``records`` are the valid typed records of all statements.
+    ``records`` are the valid typed records of all statements, or those of
+    :func:`records_of_entry_days`. They are read twice.
     ``similar_record`` tells whether a statement shows the same trade with
     another price, amount or description, so that it was probably mistyped.
     """

@@ -36,29 +36,57 @@ def add_manual_entries(entries: DataFrame, ledger: LedgerTable, report_dir: str,
     return status
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The path as Spark names the files it reads."""
+    given = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return given.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(given).toString()
+
+
+def _load_files(spark: SparkSession, register: DataFrame, found: DataFrame, ledger_dir: str) -> LoadResult:
+    """Load the files of ``found`` that ``register`` names by file_name, with their file_id and account_id."""
+    texts = found.join(register, "file_name").select("file_id", F.col("content").cast("string").alias("content"))
+    missing = F.lit(None)
+    files = register.select(
+        "file_id", "account_id", "file_name", missing.cast("date").alias("period_start"), missing.cast("date").alias("period_end"),
+        missing.cast("timestamp").alias("received_at"),
+    )
+    load_id = f"paths-{uuid.uuid4().hex}"
+    return load_statements(spark, StatementBatch(files=files, texts=texts), open_ledger(spark, ledger_dir), f"{ledger_dir.rstrip('/')}/loads/{load_id}", load_id)
+
+
 def load_paths(spark: SparkSession, statements: Iterable[tuple[str, int]], ledger_dir: str) -> LoadResult:
     """Load statement files, given as (path, account_id), into the ledger kept in ``ledger_dir``.
 
     Files are loaded in the order given. Loading a file again adds nothing.
+    For more files than a list should hold there is :func:`load_folder`.
     """
-    hadoop = spark._jvm.org.apache.hadoop.fs
     listed = {}
     for path, account_id in statements:
-        given = hadoop.Path(path)
-        listed.setdefault(given.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(given).toString(), (len(listed) + 1, account_id))
+        listed.setdefault(_qualified(spark, path), (len(listed) + 1, account_id))
+    if not listed:
+        raise ValueError("no statement files given")
     register = spark.createDataFrame([(path, *of) for path, of in listed.items()], "file_name string, file_id long, account_id long")
     # binaryFile names files as Hadoop does, without encoding odd characters.
-    found = spark.read.format("binaryFile").load(list(listed)).withColumnRenamed("path", "file_name") if listed else None
-    if found is None:
-        raise ValueError("no statement files given")
-    texts = found.join(F.broadcast(register), "file_name").select("file_id", F.col("content").cast("string").alias("content"))
-    missing = F.lit(None)
-    files = register.select(
-        "file_id", "account_id", "file_name", missing.cast("date").alias("period_start"), missing.cast("date").alias("period_end"),
-        missing.cast("timestamp").alias("received_at"),
-    )
-    load_id = f"paths-{uuid.uuid4().hex}"
-    return load_statements(spark, StatementBatch(files=files, texts=texts), open_ledger(spark, ledger_dir), f"{ledger_dir.rstrip('/')}/loads/{load_id}", load_id)
+    found = spark.read.format("binaryFile").load(list(listed)).withColumnRenamed("path", "file_name")
+    return _load_files(spark, register, found, ledger_dir)
+
+
+def load_folder(spark: SparkSession, folder: str, register: DataFrame, ledger_dir: str) -> LoadResult:
+    """Load the statement files of ``folder`` that ``register`` lists into the ledger kept in ``ledger_dir``.
+
+    ``register`` has file_name (the path below ``folder``), account_id and
+    file_id, which is unique and gives the order of loading. It may list any
+    number of files; files that it does not list are left alone. If one that it
+    lists does not exist, nothing is loaded. Loading a file again adds nothing.
+    """
+    top = _qualified(spark, folder).rstrip("/")
+    below = F.substring("path", len(top) + 2, 1 << 30).alias("file_name")
+    stored = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(top)
+    register = register.select("file_name", F.col("file_id").cast("long").alias("file_id"), F.col("account_id").cast("long").alias("account_id"))
+    absent = register.join(stored.select(below), "file_name", "left_anti").select("file_name").take(5)
+    if absent:
+        raise FileNotFoundError(f"not in {folder}: {', '.join(str(r.file_name) for r in absent)}")
+    return _load_files(spark, register, stored.select(below, "content"), ledger_dir)
 
 
 def _utc_year(moment: str) -> Column:

@@ -257,8 +257,9 @@ def statement_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unconfirmed_manual_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hand-keyed entries that the statements of their days do not show."""
     t = Tables(spark, tables_dir)
-    records = normalize(check_records(_batch(t).records(), t.files))
-    return accounts.unconfirmed_entries(t.manual, records, t.files, _unreadable(t.texts))
+    records = accounts.records_of_entry_days(normalize(check_records(_batch(t).records(), t.files)), t.manual)
+    typed = write_table(records, f"{new_run_dir(spark, 'unconfirmed_manual_entries')}/records")
+    return accounts.unconfirmed_entries(t.manual, typed, t.files, _unreadable(t.texts))
 
 
 # ----------------------------------------------------------- cash reports
