@@ -76,9 +76,8 @@ def score_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's place in training sequences of bytes."""
-    documents = read(spark, tables_dir, "documents").select("doc_id", F.octet_length("text").alias("length"))
-    return packing.pack(documents)
+    """Every document's text in training sequences of bytes."""
+    return packing.pack_texts(read(spark, tables_dir, "documents"))
 
 
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from brokerledger.llm.packing import pack, pack_sizes
+from brokerledger.llm.packing import pack, pack_sizes, pack_texts, sequence_texts
 
 LENGTHS = (16, 32, 64)
 
@@ -45,10 +46,40 @@ def test_every_document_is_packed_once(spark):
         assert checked(pack(df, LENGTHS, group_documents=group).collect(), documents) > 0.95
 
 
+def test_documents_are_rebuilt_from_sequences(spark):
+    r = random.Random(4)
+    documents = [(i, "".join(r.choices("aé語🎈 \n", k=r.choice([0, 1, 5, 16, 70, 300])))) for i in range(600)]
+    df = spark.createDataFrame(documents + [(1000, None)], "doc_id long, text string").withColumn("length", F.lit("x"))
+    for group_bytes in (500, 1 << 20):
+        packed = pack_texts(df.repartition(3, "doc_id"), LENGTHS, group_bytes=group_bytes)
+        rows = packed.collect()
+        checked(rows, [(i, len((t or "").encode())) for i, t in documents + [(1000, None)]])
+        sequences = {s.sequence_id: s.text.encode() for s in sequence_texts(packed).collect()}
+        texts = defaultdict(str)
+        for piece in sorted(rows, key=lambda p: (p.doc_id, p.piece)):
+            held = sequences[piece.sequence_id][piece.position :][: piece.length].decode() if piece.sequence_id else ""
+            assert held == (piece.text or "")
+            texts[piece.doc_id] += held
+        assert texts == dict(documents) | {1000: ""}
+        assert [p.text for p in rows if p.doc_id == 1000] == [None]
+
+
+def test_odd_texts(spark):
+    df = spark.createDataFrame([(1, "same"), (1, "same"), (None, "no id"), (2, "")], "doc_id int, text string")
+    assert sorted((str(p.doc_id), p.text, p.sequence_id is None) for p in pack_texts(df).collect()) == [
+        ("1", "same", False), ("1", "same", False), ("2", "", True), ("None", "no id", False)
+    ]
+    assert pack_texts(df.limit(0)).collect() == []
+    with pytest.raises(ValueError):
+        pack_texts(df, (2, 3))
+
+
 def test_lengths_are_chosen_jointly():
     # One sequence of 64 costs more than three of 16 here, and less where long ones are cheap.
     assert pack_sizes([16, 16, 16], LENGTHS, [16, 32, 64])[1] == [16, 16, 16]
     assert pack_sizes([16, 16, 16], LENGTHS, [30, 40, 50])[1] == [64]
+    # The length changes from one opening to the next: no smallest length for all of them costs under 154 here.
+    assert pack_sizes([32, 32, 16, 8], LENGTHS, [10, 76, 78])[1] == [64, 16, 16]
 
 
 def test_last_sequences_are_cut_down_to_their_contents():
