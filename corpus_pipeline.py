@@ -44,8 +44,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document in training sequences of bytes."""
-    return packing.pack(docs.select("doc_id", F.octet_length("text").alias("length")))
+    """Every document's text and its place in training sequences of bytes."""
+    return packing.pack_texts(docs)
 
 
 STAGES = [
