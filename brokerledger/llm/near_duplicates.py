@@ -248,7 +248,9 @@ def links(nodes: DataFrame, max_bits: int = MAX_BITS, crowded_key: int = CROWDED
             if out is not None:
                 yield out
 
-    distinct = nodes.select("bits").distinct()
+    # A fingerprint is small but has some 85 keys, so the tasks that make them must not be merged by its size.
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = nodes.select("bits").repartition(tasks, "bits").distinct()
     crowded = nodes.sparkSession.sparkContext.broadcast(crowded_keys(distinct.mapInArrow(spread, "key long, bits long"), crowded_key))
     keyed = distinct.mapInArrow(lambda batches: spread(batches, crowded.value), "key long, bits long")
     met = keyed.repartition("key").sortWithinPartitions("key", "bits").mapInArrow(meet, "u long, v long")
