@@ -94,10 +94,14 @@ def clean_money(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------- ledger analytics
 
 
-def _ledger(spark: SparkSession, tables_dir: str, ledger_dir: str | None) -> DataFrame:
-    """The stored ledger, with what was added to the lasting one in ``ledger_dir`` if that is given."""
+def _ledger(spark: SparkSession, tables_dir: str, ledger_dir: str | None, symbol: str | None = None) -> DataFrame:
+    """The stored ledger, with what was added to the lasting one in ``ledger_dir`` if that is given.
+
+    With a ``symbol`` only that instrument's rows are read.
+    """
     t = Tables(spark, tables_dir)
-    return t.ledger if ledger_dir is None else open_ledger(spark, ledger_dir, [t.path("ledger_entries")]).read()
+    ledger = t.ledger if ledger_dir is None else open_ledger(spark, ledger_dir, [t.path("ledger_entries")]).read()
+    return ledger if symbol is None else ledger.where(F.col("instrument") == symbol)
 
 
 def trade_type(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
@@ -113,16 +117,16 @@ def daily_activity(spark: SparkSession, tables_dir: str, ledger_dir: str | None
     return A.daily_activity(_ledger(spark, tables_dir, ledger_dir))
 
 
-def activity_kinds(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
-    return R.activity_kinds(_ledger(spark, tables_dir, ledger_dir))
+def activity_kinds(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None, symbol: str | None = None) -> DataFrame:
+    return R.activity_kinds(_ledger(spark, tables_dir, ledger_dir, symbol))
 
 
 def ledger_row_count(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
     return R.row_count(_ledger(spark, tables_dir, ledger_dir))
 
 
-def cash_rows(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
-    return R.cash_rows(_ledger(spark, tables_dir, ledger_dir))
+def cash_rows(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None, symbol: str | None = None) -> DataFrame:
+    return R.cash_rows(_ledger(spark, tables_dir, ledger_dir, symbol))
 
 
 def running_positions(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
@@ -175,12 +179,12 @@ def running_avg_price(spark: SparkSession, tables_dir: str, ledger_dir: str | No
     return A.running_avg_price(_ledger(spark, tables_dir, ledger_dir))
 
 
-def instrument_history(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
-    return R.instrument_history(_ledger(spark, tables_dir, ledger_dir))
+def instrument_history(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None, symbol: str | None = None) -> DataFrame:
+    return R.instrument_history(_ledger(spark, tables_dir, ledger_dir, symbol))
 
 
-def option_history(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
-    return A.option_history(_ledger(spark, tables_dir, ledger_dir))
+def option_history(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None, symbol: str | None = None) -> DataFrame:
+    return A.option_history(_ledger(spark, tables_dir, ledger_dir, symbol))
 
 
 def stocks_net_since(spark: SparkSession, tables_dir: str, since: dt.date = ALL_TIME, ledger_dir: str | None = None) -> DataFrame:
@@ -265,24 +269,24 @@ def unconfirmed_manual_entries(spark: SparkSession, tables_dir: str) -> DataFram
 # ----------------------------------------------------------- cash reports
 
 
-def option_premium(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
-    return R.option_premium(_ledger(spark, tables_dir, ledger_dir))
+def option_premium(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None, symbol: str | None = None) -> DataFrame:
+    return R.option_premium(_ledger(spark, tables_dir, ledger_dir, symbol))
 
 
-def stock_totals(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
-    return R.stock_totals(_ledger(spark, tables_dir, ledger_dir))
+def stock_totals(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None, symbol: str | None = None) -> DataFrame:
+    return R.stock_totals(_ledger(spark, tables_dir, ledger_dir, symbol))
 
 
-def non_stock_cash(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
-    return R.non_stock_cash(_ledger(spark, tables_dir, ledger_dir))
+def non_stock_cash(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None, symbol: str | None = None) -> DataFrame:
+    return R.non_stock_cash(_ledger(spark, tables_dir, ledger_dir, symbol))
 
 
 def non_stock_cash_strict(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
     return R.non_stock_cash(_ledger(spark, tables_dir, ledger_dir), missing="propagate")
 
 
-def net_cash(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
-    return R.net_cash(_ledger(spark, tables_dir, ledger_dir))
+def net_cash(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None, symbol: str | None = None) -> DataFrame:
+    return R.net_cash(_ledger(spark, tables_dir, ledger_dir, symbol))
 
 
 def net_cash_strict(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
