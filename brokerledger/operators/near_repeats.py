@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerledger.schema import KEY
@@ -28,12 +28,19 @@ def probable_duplicates(ledger: DataFrame) -> DataFrame:
     difference, agree too, so a day with many fills is not paired with itself.
     """
     cents = F.abs(F.col("amount") * 100).cast("long")
-    told = ledger.select(*KEY).distinct().select(
-        "*",
-        F.struct(*SAME, F.regexp_replace("description", "[^0-9]", "").alias("digits")).alias("block"),
+    keys = ledger.select(*KEY).distinct().withColumns(
+        {"digits": F.regexp_replace("description", "[^0-9]", ""), "cents": cents, "at": F.coalesce(cents, F.lit(-2 * CENTS))}
+    )
+    # Most keys have no similar amount next to theirs and are left out here. The order names
+    # every column, so that all uses of this step share one shuffle.
+    by_amount = Window.partitionBy(*SAME, "digits").orderBy("at", "amount", "description", "price")
+    gaps = keys.withColumns({"before": F.col("at") - F.lag("at").over(by_amount), "after": F.lead("at").over(by_amount) - F.col("at")})
+    told = gaps.where((F.col("before") <= CENTS) | (F.col("after") <= CENTS)).select(
+        *KEY,
+        F.struct(*SAME, "digits").alias("block"),
         F.lower("description").alias("text"),
-        cents.alias("cents"),
-        F.coalesce(F.floor(cents / (CENTS + 1)), F.lit(-9)).alias("step"),
+        "cents",
+        F.coalesce(F.floor(F.col("cents") / (CENTS + 1)), F.lit(-9)).alias("step"),
     )
     marks = ["block", "text", "cents", "step"]
     texts = told.groupBy(*marks).agg(F.count(F.lit(1)).alias("keys"))

@@ -69,3 +69,9 @@ def test_near_repeats_equal_comparing_every_pair(spark):
 def test_real_repeated_fills_are_left_alone(spark):
     rows = [row(1, 1, "Buy", 1, -10)] * 5 + [row(1, 1, "Buy", 1, -10.06), row(1, 2, "Buy", 1, -10)]
     assert probable_duplicates(spark.createDataFrame(rows, LEDGER_SCHEMA)).collect() == []
+
+
+def test_only_keys_beside_a_similar_amount_are_paired(spark):
+    plan = probable_duplicates(spark.createDataFrame([row(1, 1, "Buy", 1, -10)], LEDGER_SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    joined = plan.count("Relation") + plan.count("LogicalRDD")
+    assert joined > 1 and plan.count("lag(at") >= joined
