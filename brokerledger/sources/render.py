@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerledger.schema import STATEMENT_HEADER
-from brokerledger.sources.statements import read_statement_texts
 
 DATE_OUT = "M/d/yyyy"
 
@@ -72,12 +71,11 @@ def read_rendered_statements(spark: SparkSession, path: str) -> tuple[DataFrame,
     file_id is a hash of the file path, the account comes from the account
     folder and received_at from the file's time.
     """
-    texts = read_statement_texts(spark, path)
-    # Listing files as binary ones, without their content, reads none of them.
-    listed = spark.read.format("binaryFile").load(path).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_modification_time").alias("modified_at")
+    # One listing serves both. Where the content is not asked for, no file is read.
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_modification_time").alias("modified_at"), "content"
     )
-    files = listed.select(
+    files = found.select(
         F.xxhash64("file_name").alias("file_id"),
         F.regexp_extract("file_name", r"account_id=(-?[0-9]+)", 1).cast("bigint").alias("account_id"),
         "file_name",
@@ -85,4 +83,4 @@ def read_rendered_statements(spark: SparkSession, path: str) -> tuple[DataFrame,
         F.lit(None).cast("date").alias("period_end"),
         F.col("modified_at").alias("received_at"),
     )
-    return files, texts.select("file_id", "content")
+    return files, found.select(F.xxhash64("file_name").alias("file_id"), F.col("content").cast("string").alias("content"))

@@ -74,3 +74,15 @@ def test_rendered_statements_read_back_exactly(spark):
     assert len(got) == len(want)
     assert got == want
 
+
+def test_rendered_files_are_listed_once(spark, tmp_path):
+    """Listing many account folders takes a Spark job of its own."""
+    day = dt.date(2024, 1, 2)
+    rows = [(i, day, day, day, "ACME", "Acme", "Buy", None, None, None, "Report") for i in range(40)]
+    write_statement_files(spark.createDataFrame(rows, LEDGER_SCHEMA), str(tmp_path / "out"))
+    spark.sparkContext.setJobGroup("listing", "listing")
+    files, texts = read_rendered_statements(spark, str(tmp_path / "out"))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("listing")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) == 1
+    assert files.join(texts, "file_id").where("content LIKE '%Acme%'").count() == 40
