statement_roundtrip: read statement texts once per load

Symptom: A load split every statement text twice, once for its records and once more to list unreadable files, and scanned the staged records for dates and account days even when the ledger held nothing to compare them with.
Evidence: Over 2 million ledger rows statement_roundtrip read 15,848,355 rows. A second stage of 1006 tasks opened all 4013 statement files again and took 12 CPU seconds.
Fix: The pass that splits the texts now also gives one row for each unreadable file, and the list of these is read from the staged table. A load into an empty ledger skips the comparison with stored rows.
Effect: at 1 GB of input CPU 2287 -> 2487 s, shuffle 4.83 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 7.39 -> 5.04 GB, longest task 95 -> 147 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 11497 -> 10653 s, shuffle 29.10 -> 28.11 GB, spill 0.00 -> 0.00 GB, read 45.34 -> 31.22 GB, longest task 87 -> 87 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 2519 -> 2179 s, shuffle 4.71 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 7.23 -> 4.88 GB, longest task 100 -> 96 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -45,8 +45,10 @@ def check_records(records: DataFrame, files: DataFrame) -> DataFrame:
     ``records`` is in the layout of the statement scans; ``files`` is the
     statement file register. Repeated records stay repeated. The result has
     ``file_id, record_no, account_id, received_at, reject_reason`` and the
-    typed ledger columns (``source`` is 'Report').
+    typed ledger columns (``source`` is 'Report'), then ``unreadable`` if the
+    records have it.
     """
+    kept = [c for c in records.columns if c == "unreadable"]
     # The register grows with the records, so it is merged rather than broadcast.
     # The shuffle by file also spreads the typing below over all tasks, however
     # few files the records were stored in.
@@ -65,6 +67,7 @@ def check_records(records: DataFrame, files: DataFrame) -> DataFrame:
         "trans_code",
         *[value(c).alias(c) for c, value in NUMBERS.items()],
         *[F.col(c).alias(f"_{c}_text") for c in NUMBERS],
+        *kept,
     )
     return typed.select(
         "file_id",
@@ -74,6 +77,7 @@ def check_records(records: DataFrame, files: DataFrame) -> DataFrame:
         _reason().alias("reject_reason"),
         *[c for c in LEDGER_COLUMNS if c not in ("account_id", "source")],
         F.lit(SOURCE_REPORT).alias("source"),
+        *kept,
     )
 
 

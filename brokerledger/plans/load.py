@@ -2,13 +2,14 @@
 
 One load runs in five written steps, each a table in the run's folder:
 
-0. the *staged* records: the batch parsed, typed and checked once;
+0. the *staged* records: the batch parsed, typed and checked once, with a
+   row for each unreadable statement text;
 1. the *journal*: every staged record with its status (added, skipped or
    rejected, with the reason) and whether a stored row holds its key; only
    stored rows of the batch's account days take part in the comparison;
 2. the quarantine of rejected records and the list of skipped duplicates,
    both read from the journal;
-3. the list of unreadable statement texts;
+3. the list of unreadable statement texts, read from the staged table;
 4. the new ledger rows, appended to the ledger table under the load's id.
 
 Every report of the load reads the journal, so the batch is classified once.
@@ -43,17 +44,18 @@ class StatementBatch:
     rows: DataFrame | None = None
     texts: DataFrame | None = None
 
-    def records(self) -> DataFrame:
+    def records(self, keep_unreadable: bool = False) -> DataFrame:
+        """The records of rows and texts; ``keep_unreadable`` is that of :func:`parse_records`."""
         parts = []
         if self.rows is not None:
             parts.append(rows_as_records(self.rows))
         if self.texts is not None:
-            parts.append(parse_records(self.texts))
+            parts.append(parse_records(self.texts, keep_unreadable=keep_unreadable))
         if not parts:
             raise ValueError("a statement batch needs rows, texts or both")
         out = parts[0]
         for p in parts[1:]:
-            out = out.unionByName(p)
+            out = out.unionByName(p, allowMissingColumns=True)
         return out
 
     def only_files(self, files: DataFrame) -> "StatementBatch":
@@ -67,8 +69,12 @@ class StatementBatch:
 
 
 def staged_records(batch: StatementBatch) -> DataFrame:
-    """Every record of the batch, typed, with its reject reason and batch order."""
-    return check_records(batch.records(), batch.files)
+    """Every record of the batch, typed, with its reject reason and batch order.
+
+    A batch with texts also gives a row for each unreadable one; only these
+    rows hold ``unreadable``.
+    """
+    return check_records(batch.records(keep_unreadable=True), batch.files)
 
 
 def journal(staged: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -76,12 +82,13 @@ def journal(staged: DataFrame, ledger: DataFrame) -> DataFrame:
 
     Valid records always have account_id and activity_date, so only stored
     rows within the batch's date range and of its account and day pairs take
-    part in the comparison. Runs one small aggregate for the date range.
+    part in the comparison. Runs one small aggregate for the date range,
+    unless nothing is stored yet.
     """
     checked = staged.withColumn("_valid", F.col("reject_reason").isNull())
     # The batch's date range (two values) cuts the stored side at the scan,
     # where Parquet statistics and date partitions skip what cannot match.
-    lo, hi = checked.where("_valid").agg(F.min("activity_date"), F.max("activity_date")).first()
+    lo, hi = (None, None) if ledger.isEmpty() else checked.where("_valid").agg(F.min("activity_date"), F.max("activity_date")).first()
     if lo is None:
         ledger = ledger.where(F.lit(False))
     else:
@@ -116,13 +123,15 @@ def load_statements(
 ) -> LoadResult:
     """Run one statement load into ``ledger`` and write its reports under ``run_dir``."""
     stored = ledger.read(exclude_load=load_id)
-    # Parse and type the batch once; the journal reads the staged table twice.
+    # Parse and type the batch once; the journal reads the staged table more than once.
     staged = write_table(staged_records(batch), f"{run_dir}/staged")
-    j = write_table(journal(staged, stored), f"{run_dir}/journal")
+    records = staged if batch.texts is None else staged.where("unreadable.reason IS NULL").drop("unreadable")
+    j = write_table(journal(records, stored), f"{run_dir}/journal")
     quarantine = write_table(quarantine_rows(j), f"{run_dir}/quarantine")
     skipped = write_table(skipped_rows(j), f"{run_dir}/skipped")
     if batch.texts is not None:
-        unreadable = write_table(unreadable_files(batch.texts, batch.files), f"{run_dir}/unreadable")
+        found = staged.where("unreadable.reason IS NOT NULL").select("unreadable.*")
+        unreadable = write_table(unreadable_files(found, batch.files), f"{run_dir}/unreadable")
     else:
         unreadable = spark.createDataFrame([], "file_id bigint, account_id bigint, file_name string, reason string")
     ledger.append(added_rows(j), load_id)

@@ -69,7 +69,7 @@ def unreadable_reason(content: Column) -> Column:
     return reason_of(first_problem(content))
 
 
-def parse_records(texts: DataFrame, header: bool = True, content_col: str = "content") -> DataFrame:
+def parse_records(texts: DataFrame, header: bool = True, content_col: str = "content", keep_unreadable: bool = False) -> DataFrame:
     """Split statement texts into records of nine text fields.
 
     ``texts`` holds ``file_id`` and the file content. Unreadable files give no
@@ -78,19 +78,35 @@ def parse_records(texts: DataFrame, header: bool = True, content_col: str = "con
     ``extra_fields`` (fields after the ninth, NULL if none) and ``n_fields``.
     With ``header=True`` the first line is skipped and numbering starts at
     the next record.
+
+    With ``keep_unreadable`` an unreadable file gives one row that holds only
+    ``unreadable``, its ``file_id`` and ``reason``, so that one pass over the
+    texts finds both records and unreadable files.
     """
     content = F.col(content_col)
     lines = F.array_remove(F.regexp_extract_all(content, F.lit(RECORD), F.lit(1)), "")
     first = 1 if header else 0
-    exploded = (
-        texts.where(first_problem(content).isNull())
-        .select(F.col("file_id").cast(T.LongType()).alias("file_id"), F.posexplode(lines).alias("pos", "line"))
-        .where(F.col("pos") >= first)
-        .withColumn("pos", F.col("pos") - first)
-    )
+    readable = first_problem(content).isNull()
+    file_id = F.col("file_id").cast(T.LongType()).alias("file_id")
+    if keep_unreadable:
+        split = texts.select(file_id, content.alias("_text"), F.posexplode_outer(F.when(readable, lines)).alias("pos", "line"))
+        # Only a text without lines is searched again, for the reason.
+        # Its row has no file_id outside unreadable, so a join with the register never repeats it.
+        no_lines = F.col("pos").isNull()
+        reason = F.when(no_lines, unreadable_reason(F.col("_text")))
+        exploded = split.select(
+            F.when(~no_lines, F.col("file_id")).alias("file_id"),
+            F.when(no_lines, F.struct("file_id", reason.alias("reason"))).alias("unreadable"),
+            "pos",
+            "line",
+        ).where((F.col("pos") >= first) | F.col("unreadable.reason").isNotNull())
+    else:
+        exploded = texts.where(readable).select(file_id, F.posexplode(lines).alias("pos", "line")).where(F.col("pos") >= first)
+    exploded = exploded.withColumn("pos", F.col("pos") - first)
+    kept = ["unreadable"] if keep_unreadable else []
     raw = F.regexp_extract_all(F.concat(F.col("line"), F.lit(",")), F.lit(FIELD), F.lit(1))
     with_fields = exploded.select(
-        "file_id", (F.col("pos") + 1).cast(T.IntegerType()).alias("record_no"), raw.alias("f")
+        "file_id", (F.col("pos") + 1).cast(T.IntegerType()).alias("record_no"), raw.alias("f"), *kept
     )
     n = F.size("f")
     return with_fields.select(
@@ -99,6 +115,7 @@ def parse_records(texts: DataFrame, header: bool = True, content_col: str = "con
         *[unquote(F.get(F.col("f"), i)).alias(name) for i, name in enumerate(STATEMENT_FIELDS)],
         F.when(n > 9, F.transform(F.slice("f", 10, n - 9), unquote)).alias("extra_fields"),
         n.cast(T.IntegerType()).alias("n_fields"),
+        *kept,
     )
 
 
@@ -106,12 +123,14 @@ def unreadable_files(texts: DataFrame, files: DataFrame | None = None) -> DataFr
     """Statement texts that cannot be parsed, with the reason.
 
     ``files`` (the statement file register) supplies ``account_id`` and
-    ``file_name``; they are NULL for a text with no register row.
+    ``file_name``; they are NULL for a text with no register row. In place of
+    ``content``, ``texts`` may hold the ``reason`` that :func:`parse_records`
+    has found for each unreadable text.
     """
     # Exploding a one-element array that is empty for a readable text drops
     # those texts without a filter, which the optimizer would otherwise push
     # below the projection and so scan each text twice.
-    bad = texts.select(
+    bad = texts if "reason" in texts.columns else texts.select(
         "file_id", F.explode(F.array_compact(F.array(first_problem(F.col("content"))))).alias("_problem")
     ).select("file_id", reason_of(F.col("_problem")).alias("reason"))
     if files is None:

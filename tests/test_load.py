@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from brokerledger.operators.validate import check_records, normalize
-from brokerledger.plans import jobs
-from brokerledger.plans.load import BATCH_ORDER, StatementBatch, load_statements
-from brokerledger.plans.store import LedgerTable, new_run_dir
+from brokerledger.plans import jobs, load
+from brokerledger.plans.load import BATCH_ORDER, StatementBatch, journal, load_statements, staged_records
+from brokerledger.plans.store import LedgerTable, new_run_dir, write_table
 from brokerledger.schema import KEY, LEDGER_COLUMNS
+from brokerledger.sources.statements import unreadable_files
 from brokerledger.sources.tables import Tables
 
 from golden import FILE_ID, STATEMENT, statement_batch
@@ -103,6 +104,30 @@ def test_load_is_idempotent_on_tables(spark, data_dir):
     assert second.added.count() == 0
 
 
+def test_texts_are_read_once_for_records_and_unreadable_files(spark, monkeypatch):
+    """The unreadable texts are made up; one text and one register row come twice."""
+    fine = statement_batch(spark, {1: STATEMENT, 2: 'a\n"open', 3: 'a\n"x"y,1', 4: ""})
+    texts = fine.texts.unionByName(spark.createDataFrame([(2, 'a\n"open'), (8, None), (9, '"'), (None, '"')], fine.texts.schema))
+    batch = StatementBatch(files=fine.files.unionByName(fine.files.where("file_id = 3")), texts=texts)
+    given = []
+    monkeypatch.setattr(load, "unreadable_files", lambda texts, files: given.append(texts) or unreadable_files(texts, files))
+    run = new_run_dir(spark, "test")
+    result = load_statements(spark, batch, _empty_ledger(spark, run), f"{run}/load", "x")
+    want = sorted(unreadable_files(texts, batch.files).collect(), key=repr)
+    assert [r.file_id for r in want] == [2, 2, 3, 3, 9, None]
+    assert sorted(result.unreadable.collect(), key=repr) == want
+    assert {r.file_id for r in result.journal.collect()} == {1}
+    read = given[0].inputFiles()
+    assert read and all("/load/staged/" in f for f in read)
+
+
+def test_load_into_an_empty_ledger_compares_with_no_stored_rows(spark):
+    run = new_run_dir(spark, "test")
+    staged = write_table(staged_records(statement_batch(spark)).drop("unreadable"), f"{run}/staged")
+    plan = journal(staged, _empty_ledger(spark, run).read())._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan and "Join" not in plan
+
+
 def test_normalize_keeps_text_exactly(spark):
     batch = statement_batch(spark)
     rows = normalize(check_records(batch.records(), batch.files)).collect()
