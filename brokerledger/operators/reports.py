activity_totals: make each level from smaller totals

Symptom: activity_totals spilled to disk on large ledgers, since each task kept the groups of all sixteen levels in one aggregate.
Evidence: Over 20 million ledger rows in six tasks at a time with 1500 MB of heap, it had spilled 3281 MB when it was stopped after 110 s, unfinished; its largest task held 306 MB. Over 2 million rows the largest task held 260 MB and nothing spilled.
Fix: The levels with many groups are summed up in aggregates of their own, and the small ones from totals by account or by instrument instead of the finest totals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 770 -> 614 s, shuffle 3.37 -> 2.17 GB, spill 1.97 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 35 -> 9 s, peak JVM execution memory of a task 906 -> 436 MB; at 6 GB of input CPU 3336 -> 2748 s, shuffle 23.24 -> 13.90 GB, spill 14.67 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 43 -> 13 s, peak JVM execution memory of a task 1611 -> 570 MB; with hot keys, at 1 GB of input CPU 766 -> 599 s, shuffle 2.95 -> 1.92 GB, spill 1.71 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 36 -> 9 s, peak JVM execution memory of a task 839 -> 336 MB.

@@ -10,6 +10,8 @@ total NULL as soon as one counted row lacks an amount.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -171,17 +173,35 @@ def activity_totals(ledger: DataFrame) -> DataFrame:
     """Row counts and cash by every choice of account, year, instrument and code.
 
     ``level`` names the columns a row is grouped by, joined by commas; the
-    others are NULL. Rows are summed up at the finest level first, so the
-    sixteen levels are made from its totals and not from the ledger.
+    others are NULL. Rows are summed up at the finest level first. Every other
+    level is made from totals that are already smaller, and each level with
+    many groups in an aggregate of its own, so no task holds the groups of all
+    sixteen at once.
     """
-    levels = ["account_id", "year", "instrument", "trans_code"]
-    finest = ledger.groupBy("account_id", F.year("activity_date").alias("year"), "instrument", "trans_code").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amount")
+    account, year, instrument, code = levels = ["account_id", "year", "instrument", "trans_code"]
+    sums = [F.sum("n_rows").alias("n_rows"), F.sum("net_amount").cast(T.DecimalType(38, 2)).alias("net_amount")]
+    finest = ledger.groupBy(account, F.year("activity_date").alias(year), instrument, code).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum("amount").cast(T.DecimalType(38, 2)).alias("net_amount")
     )
-    named = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in levels]).alias("level")
-    return finest.cube(*levels).agg(
-        named, F.sum("rows").alias("n_rows"), F.sum("amount").cast(T.DecimalType(38, 2)).alias("net_amount")
-    ).select("level", *levels, "n_rows", "net_amount")
+    by_account = finest.groupBy(account, year, code).agg(*sums)
+    by_instrument = finest.groupBy(year, instrument, code).agg(*sums)
+    large = [
+        finest,
+        finest.groupBy(account, year, instrument).agg(*sums),
+        finest.groupBy(account, instrument, code).agg(*sums),
+        finest.groupBy(account, instrument).agg(*sums),
+        by_account,
+        by_instrument,
+    ]
+    parts = [t.withColumn("level", F.lit(",".join(c for c in levels if c in t.columns))) for t in large]
+    for totals, sets in (
+        (by_account, [[account, year], [account, code], [account]]),
+        (by_instrument, [[year, instrument], [instrument, code], [instrument], [year, code], [year], [code], []]),
+    ):
+        columns = [c for c in levels if c in totals.columns]
+        named = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in columns]).alias("level")
+        parts.append(totals.groupingSets(sets, *columns).agg(named, *sums))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select("level", *levels, "n_rows", "net_amount")
 
 
 def activity_kinds(ledger: DataFrame) -> DataFrame:

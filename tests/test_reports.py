@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 from decimal import Decimal
 
 import pytest
@@ -152,3 +153,27 @@ def test_option_contracts_of_golden_statement(ledger):
     assert rows["PEACH 2/17/2023 Call $1,250.00"].is_open
     assert rows["PEACH 2/17/2023 Call $1,300.00"].net_premium == Decimal("-200.00")
     assert len(rows) == 4
+
+
+def test_activity_totals_of_missing_and_repeated_values(spark):
+    """Every level equals a plain count, where keys are NULL or blank and rows come twice."""
+    rows = [(a, d, i, c, m) for a in (1, None) for d in (dt.date(2023, 1, 2), dt.date(2024, 1, 2), None) for i in ("ACME", "", None)
+            for c, m in (("Buy", Decimal("-1.50")), ("Buy", Decimal("-1.50")), (None, None))]
+    some = spark.createDataFrame(rows, "account_id long, activity_date date, instrument string, trans_code string, amount decimal(18,2)")
+    names = ("account_id", "year", "instrument", "trans_code")
+    want = {}
+    for a, d, i, c, m in rows:
+        for chosen in itertools.product((True, False), repeat=4):
+            values = [v if use else None for v, use in zip((a, d and d.year, i, c), chosen)]
+            count, amounts = want.setdefault((",".join(itertools.compress(names, chosen)), *values), (0, []))
+            want[(",".join(itertools.compress(names, chosen)), *values)] = (count + 1, [*amounts, *([m] if m is not None else [])])
+    got = R.activity_totals(some).collect()
+    assert len(got) == len(want)
+    assert {tuple(r)[:5]: tuple(r)[5:] for r in got} == {k: (n, sum(m) if m else None) for k, (n, m) in want.items()}
+    assert R.activity_totals(some.where("false")).count() == 0
+
+
+def test_activity_totals_never_hold_all_levels_in_one_aggregate(ledger):
+    plan = R.activity_totals(ledger)._jdf.queryExecution().optimizedPlan().toString()
+    levels = [line.count("], [") for line in plan.splitlines() if "Expand [[" in line]
+    assert levels and max(levels) < 8
